@@ -41,9 +41,10 @@ def run_and_stage(file_path: Column) -> tuple[Column, Column]:
     return F.regexp_extract(file_path, pattern, 1), F.regexp_extract(file_path, pattern, 2)
 
 
-def _entry(a: Column, b: Column, value: Column) -> Column:
+def _entry(a: Column, b: Column, value_text: Column) -> Column:
+    """One entry; the value stays text so counts can be read back exactly."""
     return F.struct(a.cast("bigint").alias("a"), b.cast("bigint").alias("b"),
-                    value.cast("double").alias("value"))
+                    value_text.alias("value_text"))
 
 
 def _two_part(key: Column, value: Column, value_pattern: str, key_is_pair: bool) -> Column:
@@ -78,10 +79,12 @@ def stage_entries(stage: Column, line: Column) -> Column:
 
 
 def read_stage_lines(lines: DataFrame, path_col: str = "file_path", line_col: str = "line",
-                     stages: tuple[str, ...] = STAGES) -> DataFrame:
+                     stages: tuple[str, ...] = STAGES, value_text: bool = False) -> DataFrame:
     """One row per entry of every well-formed line: run, stage, a, b, value.
 
     Repeated lines are kept. Only files of the given ``stages`` are read.
+    ``value`` is a DOUBLE; with ``value_text`` the value is returned as written
+    (column ``value_text``), for counts that must stay exact 64-bit integers.
     """
     run, stage = run_and_stage(F.col(path_col))
     tagged = lines.select(run.alias("run"), stage.alias("stage"), F.col(line_col).alias("_line"))
@@ -89,7 +92,9 @@ def read_stage_lines(lines: DataFrame, path_col: str = "file_path", line_col: st
         tagged = tagged.filter(F.col("stage").isin(*stages))
     return (tagged
             .select("run", "stage", F.explode(stage_entries(F.col("stage"), F.col("_line"))).alias("e"))
-            .select("run", "stage", "e.a", "e.b", "e.value"))
+            .select("run", "stage", "e.a", "e.b",
+                    F.col("e.value_text") if value_text
+                    else F.col("e.value_text").cast("double").alias("value")))
 
 
 def read_tagged_lines(lines: DataFrame, path_col: str = "file_path", line_col: str = "line") -> DataFrame:
@@ -112,4 +117,4 @@ def read_tagged_lines(lines: DataFrame, path_col: str = "file_path", line_col: s
                      F.when(is_matrix, matrix).when(is_posting, posting))
     return (lines.select(run.alias("run"), kind.alias("kind"), F.explode(entries).alias("e"))
             .select("run", "kind", F.col("e.a").alias("item_id"), F.col("e.b").alias("other_id"),
-                    F.col("e.value").alias("value")))
+                    F.col("e.value_text").cast("double").alias("value")))
