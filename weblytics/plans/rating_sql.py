@@ -4,22 +4,7 @@ R: rating events with a preference, one per rating id (copies are identical).
 P: latest preference per (user, movie), equal times to the larger rating id.
 """
 
-MODELS = r"""
-WITH R AS (
-  SELECT DISTINCT rating_id, user_id, movie_id AS item_id, pref, rated_at
-  FROM rating_log WHERE pref IS NOT NULL),
-counts AS (SELECT user_id, item_id, count(*) AS c FROM R GROUP BY user_id, item_id),
-C AS (
-  SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.c * b.c) AS n
-  FROM counts a JOIN counts b USING (user_id) GROUP BY 1, 2),
-S AS (
-  SELECT r.user_id, c.item_b AS item_id, sum(r.pref * c.n) AS score
-  FROM R r JOIN C c ON r.item_id = c.item_a GROUP BY 1, 2),
-P AS (
-  SELECT user_id, item_id, pref FROM (
-    SELECT user_id, movie_id AS item_id, pref,
-           row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating_id DESC) AS rn
-    FROM rating_log WHERE pref IS NOT NULL) WHERE rn = 1),
+USER_CF_CHAIN = r"""
 SIM AS (
   SELECT a.user_id, b.user_id AS other_id, count(*) AS n_common,
          1.0 / (1.0 + sqrt(sum((a.pref - b.pref) * (a.pref - b.pref))) / sqrt(count(*))) AS similarity
@@ -39,6 +24,24 @@ EST AS (
   FROM CAND GROUP BY 1, 2 HAVING count(*) >= 2)
 """
 
+MODELS = r"""
+WITH R AS (
+  SELECT DISTINCT rating_id, user_id, movie_id AS item_id, pref, rated_at
+  FROM rating_log WHERE pref IS NOT NULL),
+counts AS (SELECT user_id, item_id, count(*) AS c FROM R GROUP BY user_id, item_id),
+C AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.c * b.c) AS n
+  FROM counts a JOIN counts b USING (user_id) GROUP BY 1, 2),
+S AS (
+  SELECT r.user_id, c.item_b AS item_id, sum(r.pref * c.n) AS score
+  FROM R r JOIN C c ON r.item_id = c.item_a GROUP BY 1, 2),
+P AS (
+  SELECT user_id, item_id, pref FROM (
+    SELECT user_id, movie_id AS item_id, pref,
+           row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating_id DESC) AS rn
+    FROM rating_log WHERE pref IS NOT NULL) WHERE rn = 1),
+""" + USER_CF_CHAIN
+
 USER_VECTORS = MODELS + """
 SELECT user_id, list_sort(list({'item_id': item_id, 'pref': pref})) AS prefs FROM R GROUP BY user_id"""
 
