@@ -80,17 +80,17 @@ def event_time(time_text: str | Column) -> Column:
     text, second 60) gives NULL.
     """
     c = F.col(time_text) if isinstance(time_text, str) else time_text
+    matched = F.coalesce(c.rlike(LOG_TIME_PATTERN), F.lit(False))
+    # Once the shape is checked, the six fields are the pieces between / and :.
+    parts = F.split(c, "[/:]", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, LOG_TIME_PATTERN, i)
+        return F.get(parts, i).cast("int")
 
-    matched = F.coalesce(c.rlike(LOG_TIME_PATTERN), F.lit(False))
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(part(2)))
-    second = part(6).cast("int")
-    return F.when(matched & (month > 0) & (second < 60),
-                  F.try_make_timestamp_ntz(part(3).cast("int"), month.cast("int"),
-                                           part(1).cast("int"), part(4).cast("int"),
-                                           part(5).cast("int"), second))
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.get(parts, 1)))
+    return F.when(matched & (month > 0) & (part(5) < 60),
+                  F.try_make_timestamp_ntz(part(2), month.cast("int"), part(0), part(3),
+                                           part(4), part(5)))
 
 
 def time_label(ts: Column) -> Column:

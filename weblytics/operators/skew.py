@@ -1,15 +1,25 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sort-merge join sends every row of a key to one task. When a single user or
+A shuffle join sends every row of a key to one task. When a single user or
 movie holds a third of all ratings, that task does a third of the work alone
-(and for self-joins, a square of it). ``salted_join`` finds such hot keys with
-a partial aggregation, splits each hot key's left rows over several salt values
-and copies its right rows once per salt, so the hot key is joined by many tasks.
-Cold keys keep salt 0 and are not copied. The result is exactly the plain join.
-
-Hot keys are those holding more than ``hot_fraction`` of the left rows (and at
-least ``min_hot_rows``), so there can be at most ``1 / hot_fraction`` of them:
-that bound is what makes broadcasting the hot-key table safe.
+(for self-joins, a square of it). ``salted_join`` finds such hot keys with a
+partial aggregation, splits each hot key's left rows over several salt values
+and copies its right rows once per salt, so the hot key is joined by many
+tasks. Cold keys keep salt 0 and are not copied. The result is exactly the
+plain join.
+
+The work of a key is (left rows) x (right rows), the number of joined rows it
+produces. With N the session's shuffle partition count, a key is hot when its
+work exceeds ``total / N``, the fair share of one task, and gets
+``ceil(work * N / total)`` salts (at most N), so every salt does about a fair
+share. At most N keys can be hot, which bounds the broadcast hot-key table
+whatever the data size.
+
+Both sides are repartitioned into N partitions on (key, salt). The CF joins
+multiply rows (one rating meets a whole matrix row), so their inputs are small
+next to their output; left to itself, adaptive execution would merge the
+small input partitions into a few tasks that then produce all of the output.
+An explicit partition count keeps the join spread over N tasks.
 """
 
 from __future__ import annotations
@@ -21,47 +31,72 @@ SALT = "_salt"
 _SALTS = "_salts"
 
 
-def hot_keys(df: DataFrame, on: list[str], *, min_hot_rows: int = 100_000,
-             hot_fraction: float = 1e-4, rows_per_salt: int = 50_000,
-             max_salts: int = 1024) -> DataFrame:
-    """Keys of ``df`` that hold more than ``hot_fraction`` of its rows.
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(left: DataFrame, right: DataFrame | None, on: list[str], partitions: int) -> DataFrame:
+    """Keys producing more than 1/partitions of the work, with their salt count.
+
+    The work of a key is its left rows times its right rows (just its left
+    rows without ``right``). Both sides are counted per key (partial
+    aggregations), the counts joined, and the total taken as a scalar
+    subquery. At most ``partitions`` rows.
+    """
+    left_rows = left.groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias("_work"))
+    if right is None:
+        work = left_rows
+    else:
+        right_rows = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r"))
+        work = left_rows.join(right_rows, on).select(*on, (F.col("_work") * F.col("_r")).alias("_work"))
+    share = work.select(F.sum("_work")).scalar() / F.lit(float(partitions))
+    return (work.filter(F.col("_work") > share)
+            .select(*on, F.least(F.ceil(F.col("_work") / share),
+                                 F.lit(partitions)).cast("int").alias(_SALTS)))
+
+
+def spread_hot_keys(df: DataFrame, on: list[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` by ``on``, spreading each hot key's rows over several tasks.
 
-    Returns ``on`` columns plus the number of salts to spread each key over.
-    At most ``1 / hot_fraction`` rows.
+    Cold keys stay whole in one partition, so a per-key aggregation right
+    after is complete within each task for them.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(float(min_hot_rows)), total * F.lit(hot_fraction))
-    return (df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > threshold)
-            .select(*on, F.least(F.ceil(F.col("_rows") / F.lit(rows_per_salt)),
-                                 F.lit(max_salts)).cast("int").alias(_SALTS)))
+    n = partitions or shuffle_partitions(df)
+    hot = F.broadcast(hot_keys(df, None, on, n))
+    return (df.join(hot, on, "left")
+            .withColumn(SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.xxhash64(*df.columns), F.col(_SALTS)).cast("int")))
+            .drop(_SALTS)
+            .repartition(n, *on, SALT)
+            .drop(SALT))
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                condition: Column | None = None, *, min_hot_rows: int = 100_000,
-                hot_fraction: float = 1e-4, rows_per_salt: int = 50_000,
-                max_salts: int = 1024) -> DataFrame:
+                condition: Column | None = None, *, partitions: int | None = None) -> DataFrame:
     """Equi-join on ``on`` (plus an optional extra ``condition``) that splits hot keys.
 
     ``how`` may be 'inner' or 'left'; every left row meets every matching
     right row exactly once, as in the plain join. Columns other than ``on``
-    must not clash between the sides.
+    must not clash between the sides. ``partitions`` defaults to the
+    session's shuffle partition count. A hot key's left rows are split and its
+    right rows copied, so put the side with more rows per hot key on the left.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(left, on, min_hot_rows=min_hot_rows, hot_fraction=hot_fraction,
-                               rows_per_salt=rows_per_salt, max_salts=max_salts))
-    left_cols = [c for c in left.columns]
+    n = partitions or shuffle_partitions(left)
+    hot = F.broadcast(hot_keys(left, right, on, n))
     # A deterministic salt, so a retried task sends every row to the same place.
     salted_left = (left.join(hot, on, "left")
                    .withColumn(SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*left_cols), F.col(_SALTS)).cast("int")))
-                   .drop(_SALTS))
+                               .otherwise(F.pmod(F.xxhash64(*left.columns), F.col(_SALTS)).cast("int")))
+                   .drop(_SALTS)
+                   .repartition(n, *on, SALT))
     copied_right = (right.join(hot, on, "left")
                     .withColumn(SALT, F.explode(
                         F.when(F.col(_SALTS).isNull(), F.array(F.lit(0)))
                          .otherwise(F.sequence(F.lit(0), F.col(_SALTS) - 1))))
-                    .drop(_SALTS))
+                    .drop(_SALTS)
+                    .repartition(n, *on, SALT))
     keys = [*on, SALT]
     if condition is None:
         joined = salted_left.join(copied_right, keys, how)

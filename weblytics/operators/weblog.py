@@ -32,7 +32,9 @@ def access_log_table(lines: DataFrame, line_col: str = "line",
     ``keep`` names input columns carried along (default: all but the line).
     """
     keep = [c for c in lines.columns if c != line_col] if keep is None else keep
-    tokenized = lines.select(*keep, lf.tokens(F.col(line_col)).alias("_tok"))
+    # Tokenize once. The one-element generator stops Catalyst from copying the
+    # tokenizer into every filter that later reports push down (valid, page).
+    tokenized = lines.select(*keep, F.explode(F.array(lf.tokens(F.col(line_col)))).alias("_tok"))
     t = F.col("_tok")
     return tokenized.select(
         *keep,
@@ -105,15 +107,21 @@ def with_referer_domain(log: DataFrame) -> DataFrame:
 
 
 def hourly_requests(valid: DataFrame) -> DataFrame:
-    """Valid requests per logged hour; unparseable times are left out."""
-    return (with_hour_bucket(valid).filter(F.col("hour_bucket").isNotNull())
-            .groupBy("hour_bucket").agg(F.count(F.lit(1)).alias("requests")))
+    """Valid requests per logged hour; unparseable times are left out.
+
+    The NULL hour is dropped after aggregating, so the time parser runs once
+    per line instead of again inside a pushed-down filter.
+    """
+    return (with_hour_bucket(valid)
+            .groupBy("hour_bucket").agg(F.count(F.lit(1)).alias("requests"))
+            .filter(F.col("hour_bucket").isNotNull()))
 
 
 def hourly_page_views(allowlisted: DataFrame) -> DataFrame:
     """Tracked-page hits per logged hour and page."""
-    return (with_hour_bucket(allowlisted).filter(F.col("hour_bucket").isNotNull())
-            .groupBy("hour_bucket", "request").agg(F.count(F.lit(1)).alias("pv")))
+    return (with_hour_bucket(allowlisted)
+            .groupBy("hour_bucket", "request").agg(F.count(F.lit(1)).alias("pv"))
+            .filter(F.col("hour_bucket").isNotNull()))
 
 
 def referer_domain_views(valid: DataFrame) -> DataFrame:

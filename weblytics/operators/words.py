@@ -8,9 +8,11 @@ before the shuffle and no task sees all occurrences of one word.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +85,11 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
 
 
+# The sketch runs in Python workers; shipping this module's functions by value
+# means the workers need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def approx_frequent_words(tokens: DataFrame, support: float = 0.001,
                           error: float = 0.0001) -> DataFrame:
     """Words occurring in at least ``support`` of all tokens, with estimates.
