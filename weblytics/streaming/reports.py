@@ -140,15 +140,20 @@ def cooccurrence_delta(new: DataFrame, prior: DataFrame, **skew) -> DataFrame:
                     (F.coalesce("c_old", F.lit(0)) + F.coalesce("c_new", F.lit(0))).alias("t"),
                     F.col("c_new").isNotNull().alias("fresh")))
 
-    def side(df: DataFrame, s: str) -> DataFrame:
-        return df.select("user_id", F.col("item_id").alias(f"item_{s}"), F.col("p").alias(f"p_{s}"),
-                         F.col("t").alias(f"t_{s}"))
-
-    fresh, old_only = hist.filter("fresh"), hist.filter(~F.col("fresh"))
-    pairs = (salted_join(side(fresh, "a"), side(hist, "b"), ["user_id"], **skew)
-             .unionByName(salted_join(side(old_only, "a"), side(fresh, "b"), ["user_id"], **skew)))
-    return (pairs.groupBy("item_a", "item_b")
-            .agg(F.sum(F.col("t_a") * F.col("t_b") - F.col("p_a") * F.col("p_b")).alias("n"))
+    # One join per user of every history item x with every fresh item y gives
+    # each needed cell once: (y, x) always, and (x, y) when x is not fresh.
+    hist_x = hist.select("user_id", F.col("item_id").alias("x"), F.col("p").alias("p_x"),
+                         F.col("t").alias("t_x"), F.col("fresh").alias("x_fresh"))
+    fresh_y = hist.filter("fresh").select("user_id", F.col("item_id").alias("y"),
+                                          F.col("p").alias("p_y"), F.col("t").alias("t_y"))
+    joined = salted_join(fresh_y, hist_x, ["user_id"], **skew)
+    cells = F.when(F.col("x_fresh"), F.array(F.struct(F.col("y").alias("a"), F.col("x").alias("b"))))\
+             .otherwise(F.array(F.struct(F.col("y").alias("a"), F.col("x").alias("b")),
+                                F.struct(F.col("x").alias("a"), F.col("y").alias("b"))))
+    change = F.col("t_x") * F.col("t_y") - F.col("p_x") * F.col("p_y")
+    return (joined.select(F.explode(cells).alias("c"), change.alias("d"))
+            .groupBy(F.col("c.a").alias("item_a"), F.col("c.b").alias("item_b"))
+            .agg(F.sum("d").alias("n"))
             .filter(F.col("n") != 0))
 
 
