@@ -13,8 +13,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins, coalesces small shuffle
-# partitions at run time and splits skewed join partitions.
+# partitions at run time and splits skewed join partitions. Streaming state
+# (running counts, seen event ids) lives in RocksDB on local disk instead of
+# the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
