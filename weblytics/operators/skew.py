@@ -9,23 +9,27 @@ tasks. Cold keys keep salt 0 and are not copied. The result is exactly the
 plain join.
 
 The work of a key is (left rows) x (right rows), the number of joined rows it
-produces. With N the session's shuffle partition count, a key is hot when its
-work exceeds ``total / N``, the fair share of one task, and gets
-``ceil(work * N / total)`` salts (at most N), so every salt does about a fair
-share. At most N keys can be hot, which bounds the broadcast hot-key table
-whatever the data size.
+produces. The join gets N = ceil(total work / ``rows_per_task``) partitions,
+at most the session's shuffle partition count, and a key is hot when its work
+exceeds ``total / N``, the fair share of one task; it gets
+``ceil(work * N / total)`` salts, so every salt does about a fair share. At
+most N keys can be hot, which bounds the hot-key table (collected and
+broadcast) whatever the data size.
 
 Both sides are repartitioned into N partitions on (key, salt). The CF joins
 multiply rows (one rating meets a whole matrix row), so their inputs are small
 next to their output; left to itself, adaptive execution would merge the
 small input partitions into a few tasks that then produce all of the output.
-An explicit partition count keeps the join spread over N tasks.
+Sizing the width by the output keeps every task near ``rows_per_task``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 SALT = "_salt"
 _SALTS = "_salts"
@@ -35,24 +39,32 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(left: DataFrame, right: DataFrame | None, on: list[str], partitions: int) -> DataFrame:
-    """Keys producing more than 1/partitions of the work, with their salt count.
-
-    The work of a key is its left rows times its right rows (just its left
-    rows without ``right``). Both sides are counted per key (partial
-    aggregations), the counts joined, and the total taken as a scalar
-    subquery. At most ``partitions`` rows.
-    """
+def _key_work(left: DataFrame, right: DataFrame | None, on: list[str]) -> DataFrame:
+    """Per key: left rows times right rows (just left rows without ``right``)."""
     left_rows = left.groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias("_work"))
     if right is None:
-        work = left_rows
-    else:
-        right_rows = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r"))
-        work = left_rows.join(right_rows, on).select(*on, (F.col("_work") * F.col("_r")).alias("_work"))
-    share = work.select(F.sum("_work")).scalar() / F.lit(float(partitions))
-    return (work.filter(F.col("_work") > share)
-            .select(*on, F.least(F.ceil(F.col("_work") / share),
-                                 F.lit(partitions)).cast("int").alias(_SALTS)))
+        return left_rows
+    right_rows = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_r"))
+    return left_rows.join(right_rows, on).select(*on, (F.col("_work") * F.col("_r")).alias("_work"))
+
+
+def hot_keys(left: DataFrame, right: DataFrame | None, on: list[str], partitions: int | None = None,
+             rows_per_task: int = 1_000_000) -> tuple[DataFrame, int]:
+    """The hot keys with their salt counts, and the join width N.
+
+    Two small jobs: the total work, then the keys above ``total / N`` (at most
+    N rows, collected and turned into a broadcastable table).
+    """
+    work = _key_work(left, right, on)
+    total = work.agg(F.sum("_work")).first()[0] or 0.0
+    n = partitions or max(1, min(shuffle_partitions(left), math.ceil(total / rows_per_task)))
+    share = max(total / n, 1.0)
+    # Fewer than n keys can each exceed total / n, so this collects under n rows.
+    hot = (work.filter(F.col("_work") > share)
+           .select(*on, F.least(F.ceil(F.col("_work") / share), F.lit(n)).cast("int").alias(_SALTS))
+           .collect())
+    schema = work.select(*on).schema.add(_SALTS, IntegerType())
+    return left.sparkSession.createDataFrame(hot, schema), n
 
 
 def spread_hot_keys(df: DataFrame, on: list[str], partitions: int | None = None) -> DataFrame:
@@ -61,8 +73,8 @@ def spread_hot_keys(df: DataFrame, on: list[str], partitions: int | None = None)
     Cold keys stay whole in one partition, so a per-key aggregation right
     after is complete within each task for them.
     """
-    n = partitions or shuffle_partitions(df)
-    hot = F.broadcast(hot_keys(df, None, on, n))
+    hot_table, n = hot_keys(df, None, on, partitions or shuffle_partitions(df))
+    hot = F.broadcast(hot_table)
     return (df.join(hot, on, "left")
             .withColumn(SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
                         .otherwise(F.pmod(F.xxhash64(*df.columns), F.col(_SALTS)).cast("int")))
@@ -72,19 +84,20 @@ def spread_hot_keys(df: DataFrame, on: list[str], partitions: int | None = None)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                condition: Column | None = None, *, partitions: int | None = None) -> DataFrame:
+                condition: Column | None = None, *, partitions: int | None = None,
+                rows_per_task: int = 1_000_000) -> DataFrame:
     """Equi-join on ``on`` (plus an optional extra ``condition``) that splits hot keys.
 
     ``how`` may be 'inner' or 'left'; every left row meets every matching
     right row exactly once, as in the plain join. Columns other than ``on``
-    must not clash between the sides. ``partitions`` defaults to the
-    session's shuffle partition count. A hot key's left rows are split and its
+    must not clash between the sides. ``partitions`` fixes the join width
+    (default: sized by the work, see the module notes). A hot key's left rows are split and its
     right rows copied, so put the side with more rows per hot key on the left.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    n = partitions or shuffle_partitions(left)
-    hot = F.broadcast(hot_keys(left, right, on, n))
+    hot_table, n = hot_keys(left, right, on, partitions, rows_per_task)
+    hot = F.broadcast(hot_table)
     # A deterministic salt, so a retried task sends every row to the same place.
     salted_left = (left.join(hot, on, "left")
                    .withColumn(SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))

@@ -177,7 +177,6 @@ def start_cooccurrence(spark: SparkSession, src: str, schema: str, table_root: s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("user_bucket", _user_bucket()).persist()
-        new.count()
         if batch_id == 0:
             prior = new.limit(0)
         else:
@@ -187,7 +186,8 @@ def start_cooccurrence(spark: SparkSession, src: str, schema: str, table_root: s
             prior = (spark.read.schema(EVENT_LOG_SCHEMA).parquet(events_path)
                      .filter(F.col("user_bucket").isin(buckets) & (F.col(cl.BATCH) < batch_id)))
         cl.write_batch(cooccurrence_delta(new, prior), cells_path, batch_id)
-        (new.withColumn(cl.BATCH, F.lit(int(batch_id)).cast("long"))
+        # One writer per bucket, so a batch adds at most USER_BUCKETS files.
+        (new.withColumn(cl.BATCH, F.lit(int(batch_id)).cast("long")).repartition("user_bucket")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("user_bucket", cl.BATCH).parquet(events_path))
         new.unpersist()
