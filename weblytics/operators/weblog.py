@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from weblytics.functions import logfields as lf
 from weblytics.operators.util import broadcast_if_small
 
-LOG_FIELDS = ["remote_addr", "remote_user", "time_local", "request", "status",
-              "body_bytes_sent", "http_referer", "http_user_agent"]
-
 # The tracked pages of the original site, for callers without a page table.
 DEFAULT_TRACKED_PAGES = ["/about", "/black-ip-list", "/finance-rhive-repurchase/",
                          "/hadoop-family-roadmap/", "/hadoop-hive-intro/",
