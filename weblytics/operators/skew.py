@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -55,14 +56,18 @@ def hot_keys(left: DataFrame, right: DataFrame | None, on: list[str], partitions
     Two small jobs: the total work, then the keys above ``total / N`` (at most
     N rows, collected and turned into a broadcastable table).
     """
-    work = _key_work(left, right, on)
-    total = work.agg(F.sum("_work")).first()[0] or 0.0
-    n = partitions or max(1, min(shuffle_partitions(left), math.ceil(total / rows_per_task)))
-    share = max(total / n, 1.0)
-    # Fewer than n keys can each exceed total / n, so this collects under n rows.
-    hot = (work.filter(F.col("_work") > share)
-           .select(*on, F.least(F.ceil(F.col("_work") / share), F.lit(n)).cast("int").alias(_SALTS))
-           .collect())
+    # One row per key, kept for the two passes below so the inputs are read once.
+    work = _key_work(left, right, on).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = work.agg(F.sum("_work")).first()[0] or 0.0
+        n = partitions or max(1, min(shuffle_partitions(left), math.ceil(total / rows_per_task)))
+        share = max(total / n, 1.0)
+        # Fewer than n keys can each exceed total / n, so this collects under n rows.
+        hot = (work.filter(F.col("_work") > share)
+               .select(*on, F.least(F.ceil(F.col("_work") / share), F.lit(n)).cast("int").alias(_SALTS))
+               .collect())
+    finally:
+        work.unpersist()
     schema = work.select(*on).schema.add(_SALTS, IntegerType())
     return left.sparkSession.createDataFrame(hot, schema), n
 
@@ -114,8 +119,10 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     if condition is None:
         joined = salted_left.join(copied_right, keys, how)
     else:
-        cond = [salted_left[k] == copied_right[k] for k in keys]
-        joined = salted_left.join(copied_right, [*cond, condition], how)
-        for k in keys:
-            joined = joined.drop(copied_right[k])
+        # Both sides often come from one DataFrame: renaming the right keys
+        # keeps the equality from resolving to one column on both sides.
+        right_keys = {k: f"_right_{k}" for k in keys}
+        renamed = copied_right.withColumnsRenamed(right_keys)
+        cond = [F.col(k) == F.col(r) for k, r in right_keys.items()]
+        joined = salted_left.join(renamed, [*cond, condition], how).drop(*right_keys.values())
     return joined.drop(SALT)

@@ -15,3 +15,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def top_n_by_count(counts: DataFrame, count_col: str, key_col: str, n: int) -> DataFrame:
+    """The ``n`` rows with the largest ``count_col`` (ties: smaller ``key_col``), ranked 1..n.
+
+    ``orderBy`` + ``limit`` plans as a per-partition top-n and one merge of at
+    most n rows per partition. The n winners are then gathered into a single
+    array of at most n entries, sorted by (-count, key) and numbered by their
+    position; no unbounded sort or window runs in one task.
+    """
+    top = counts.orderBy(F.desc(count_col), F.asc(key_col)).limit(n)
+    entry = F.struct((-F.col(count_col)).alias("_neg"), F.col(key_col).alias(key_col),
+                     F.col(count_col).alias(count_col))
+    gathered = top.agg(F.sort_array(F.collect_list(entry)).alias("_top"))
+    return (gathered.select(F.posexplode("_top").alias("_pos", "_row"))
+            .select((F.col("_pos") + 1).cast("bigint").alias("rank"),
+                    F.col(f"_row.{key_col}").alias(key_col), F.col(f"_row.{count_col}").alias(count_col)))

@@ -9,11 +9,11 @@ from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblytics.functions import logfields as lf
-from weblytics.operators.util import broadcast_if_small
+from weblytics.operators.util import broadcast_if_small, top_n_by_count
 
 # The tracked pages of the original site, for callers without a page table.
 DEFAULT_TRACKED_PAGES = ["/about", "/black-ip-list", "/finance-rhive-repurchase/",
@@ -155,10 +155,7 @@ def top_clients(valid: DataFrame, n: int = 20) -> DataFrame:
     Counting is a partial aggregation; only the final ``n`` rows are ranked.
     """
     counts = valid.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("requests"))
-    top = counts.orderBy(F.desc("requests"), F.asc("remote_addr")).limit(n)
-    order = Window.orderBy(F.desc("requests"), F.asc("remote_addr"))
-    return top.select(F.row_number().over(order).cast("bigint").alias("rank"),
-                      "remote_addr", "requests")
+    return top_n_by_count(counts, "requests", "remote_addr", n)
 
 
 def status_counts(log: DataFrame) -> DataFrame:

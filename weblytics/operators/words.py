@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblytics.functions.text import space_piece_array, whitespace_token_array
+from weblytics.operators.util import top_n_by_count
 
 
 def _explode_tokens(lines: DataFrame, tokens, keep: list[str]) -> DataFrame:
@@ -52,12 +53,9 @@ def ranked_by_count(counts: DataFrame) -> DataFrame:
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words ranked 1..n; ties by word ascending.
 
-    ``orderBy`` + ``limit`` plans as a per-partition top-n followed by one
-    small merge, so only ``n`` rows per partition move.
+    Only ``n`` rows per partition move (see ``top_n_by_count``).
     """
-    top = counts.orderBy(F.desc("n"), F.asc("word")).limit(n)
-    order = Window.orderBy(F.desc("n"), F.asc("word"))
-    return top.select(F.row_number().over(order).cast("bigint").alias("rank"), "word", "n")
+    return top_n_by_count(counts, "n", "word", n)
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
