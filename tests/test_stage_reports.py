@@ -12,6 +12,7 @@ CASES = [
     ("cooccurrence_reload", sql.COOCCURRENCE_RELOAD),
     ("tagged_union", sql.TAGGED_UNION),
     ("item_cf_resume_job", sql.ITEM_CF_RESUME_JOB),
+    ("item_cf_scores_from_saved_matrix", sql.ITEM_CF_SCORES_FROM_SAVED_MATRIX),
 ]
 
 
@@ -21,6 +22,28 @@ def test_report_matches_sql(spark, sf001, name, statement):
     assert_same_bag(spark_rows(df), duck_rows(statement, sf001), name)
 
 
+def test_saved_matrix_scores_on_odd_rows(spark, data_root):
+    odd = str(data_root / "odd")
+    df = reports.item_cf_scores_from_saved_matrix(spark, odd)
+    assert_same_bag(spark_rows(df), duck_rows(sql.ITEM_CF_SCORES_FROM_SAVED_MATRIX, odd))
+
+
+def test_saved_matrix_scores_by_hand(spark):
+    from weblytics.operators.item_cf import scores_with_saved_matrices
+    events = spark.createDataFrame(
+        [(1, 10, 101, 4.0), (2, 10, 102, 2.0), (3, 10, 101, 1.0), (4, 11, 102, 3.0)],
+        "rating_id long, user_id long, item_id long, pref double")
+    # Run r1 repeats one saved line; r2 has a cell for an item nobody rated.
+    matrix = spark.createDataFrame(
+        [("r1", 101, 101, 2), ("r1", 101, 102, 1), ("r1", 101, 102, 1), ("r1", 102, 102, 3),
+         ("r2", 102, 101, 5), ("r2", 103, 101, 7)],
+        "run string, item_a long, item_b long, n long")
+    got = sorted(tuple(r) for r in scores_with_saved_matrices(events, matrix, partitions=3).collect())
+    # User 10 rated 101 twice (4 + 1) and 102 once (2); user 11 rated 102 (3).
+    assert got == [("r1", 10, 101, 10.0), ("r1", 10, 102, 5.0 * 2 + 2.0 * 3),
+                   ("r1", 11, 102, 9.0), ("r2", 10, 101, 10.0), ("r2", 11, 101, 15.0)]
+
+
 def test_malformed_stage_lines_are_dropped_whole(spark):
     rows = [
         ("cf/run1/step1/part-r-00000", "1\t101:5.0,102:3.0"),

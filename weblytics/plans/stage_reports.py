@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblytics.operators import item_cf
+from weblytics.operators.ratings import rating_events
 from weblytics.plans import jobs
 from weblytics.session import scratch_path
 from weblytics.sources.stage_files import read_stage_lines, read_tagged_lines, run_and_stage
@@ -31,6 +33,17 @@ def cooccurrence_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("value_text").cast("bigint").alias("n")))
 
 
+def item_cf_scores_from_saved_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rating events scored with each run's saved co-occurrence matrix.
+
+    Reuses a stored matrix instead of rebuilding it from all ratings: every
+    saved step2 matrix (as ``cooccurrence_reload`` reads it) times the
+    preferences of ``rating_log`` (re-deliveries dropped).
+    """
+    events = rating_events(read_table(spark, tables_dir, "rating_log"))
+    return item_cf.scores_with_saved_matrices(events, cooccurrence_reload(spark, tables_dir))
+
+
 def tagged_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings and matrix files read as one bag, told apart by line shape."""
     _, stage = run_and_stage(F.col("file_path"))

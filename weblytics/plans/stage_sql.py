@@ -64,3 +64,12 @@ SCORE_EXPORT_JOB = STAGE_ROWS + """
 SELECT userid, itemid, predictScore FROM score_exports
 UNION ALL
 SELECT a, b, CAST(value_text AS DOUBLE) FROM rows WHERE stage = 'step4'"""
+
+ITEM_CF_SCORES_FROM_SAVED_MATRIX = STAGE_ROWS + """,
+R AS (
+  SELECT DISTINCT rating_id, user_id, movie_id AS item_id, pref
+  FROM rating_log WHERE pref IS NOT NULL)
+SELECT m.run, r.user_id, m.b AS item_id, sum(r.pref * CAST(m.value_text AS BIGINT)) AS score
+FROM R r JOIN rows m ON r.item_id = m.a
+WHERE m.stage = 'step2'
+GROUP BY m.run, r.user_id, m.b"""
