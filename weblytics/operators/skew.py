@@ -63,9 +63,11 @@ def hot_keys(left: DataFrame, right: DataFrame | None, on: list[str], partitions
         n = partitions or max(1, min(shuffle_partitions(left), math.ceil(total / rows_per_task)))
         share = max(total / n, 1.0)
         # Fewer than n keys can each exceed total / n, so this collects under n rows.
-        hot = (work.filter(F.col("_work") > share)
-               .select(*on, F.least(F.ceil(F.col("_work") / share), F.lit(n)).cast("int").alias(_SALTS))
-               .collect())
+        # With one task no key can exceed the total, and the pass is skipped.
+        hot = [] if n == 1 else (
+            work.filter(F.col("_work") > share)
+            .select(*on, F.least(F.ceil(F.col("_work") / share), F.lit(n)).cast("int").alias(_SALTS))
+            .collect())
     finally:
         work.unpersist()
     schema = work.select(*on).schema.add(_SALTS, IntegerType())

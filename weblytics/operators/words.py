@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from weblytics.functions.text import space_piece_array, whitespace_token_array
 from weblytics.operators.util import top_n_by_count
+from weblytics.session import checkpoint_root
 
 
 def _explode_tokens(lines: DataFrame, tokens, keep: list[str]) -> DataFrame:
@@ -105,7 +106,11 @@ def approx_frequent_words(tokens: DataFrame, support: float = 0.001,
     capacity = math.ceil(1.0 / error)
     summaries = tokens.select(F.col("word").cast("string")).mapInPandas(
         lambda it: _misra_gries(it, capacity), "word string, n bigint")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_estimate"))
+    # The merged summaries (at most ``capacity`` rows per partition) are saved
+    # to the shared checkpoint folder, so the corpus is read and sketched once
+    # for both the token total and the report.
+    checkpoint_root(tokens.sparkSession)
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_estimate")).checkpoint(eager=True)
     total = merged.filter(F.col("word").isNull()).select(F.sum("n_estimate")).scalar()
     return (merged.filter(F.col("word").isNotNull()
                           & (F.col("n_estimate") >= F.lit(support - error) * total))
