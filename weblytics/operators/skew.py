@@ -53,8 +53,9 @@ def hot_keys(left: DataFrame, right: DataFrame | None, on: list[str], partitions
              rows_per_task: int = 1_000_000) -> tuple[DataFrame, int]:
     """The hot keys with their salt counts, and the join width N.
 
-    Two small jobs: the total work, then the keys above ``total / N`` (at most
-    N rows, collected and turned into a broadcastable table).
+    At most two small jobs: the total work, then (when N > 1) the keys above
+    ``total / N`` (at most N rows, collected and turned into a broadcastable
+    table).
     """
     # One row per key, kept for the two passes below so the inputs are read once.
     work = _key_work(left, right, on).persist(StorageLevel.MEMORY_AND_DISK)
