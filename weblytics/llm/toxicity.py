@@ -77,7 +77,9 @@ def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
             for text in batch["text"]:
                 words = (text or "").lower().split()
                 distinct = set(words)
-                for word in distinct - misses - hits.keys():
+                for word in distinct - misses:
+                    if word in hits:
+                        continue
                     if found := [numbers[t] for t in word_terms(word) if t in numbers]:
                         hits[word] = found
                     else:
@@ -85,7 +87,7 @@ def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
                 if len(misses) > _MEMO_WORDS:
                     misses.clear()
                 carried: Counter = Counter()
-                if present := distinct & hits.keys():
+                if present := {w for w in distinct if w in hits}:
                     for word, n in Counter(w for w in words if w in present).items():
                         for number in hits[word]:
                             carried[number] += n
