@@ -241,12 +241,21 @@ def redact_text(text: str | None, model: PiiModel | None = None) -> str | None:
     return "".join([*out, text[done:]])
 
 
-def redact(docs: DataFrame, text_col: str = "text", model: PiiModel | None = None) -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced; other columns stay as they are."""
+def redact(docs: DataFrame, text_col: str = "text", model: PiiModel | None = None,
+           length_col: str | None = None) -> DataFrame:
+    """``docs`` with personal data in ``text_col`` replaced.
+
+    ``length_col`` names a column that holds the text's length in characters
+    and is brought up to date. Other columns, null texts and the number of rows
+    stay as they are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: redact_text(t, shared.value), na_action="ignore")
 
-    return docs.withColumn(text_col, redacted(F.col(text_col)))
+    clean = docs.withColumn(text_col, redacted(F.col(text_col)))
+    if length_col is None:
+        return clean
+    return clean.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
