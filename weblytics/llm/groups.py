@@ -23,18 +23,21 @@ def comparison_groups(rows: DataFrame, keys: list[str], spread_by: str, block_ro
     """``rows`` of keys that at least two rows share, with a group id per pair of blocks.
 
     ``spread_by`` names the column that deals rows to blocks; rows with equal
-    values stay together. Keys with a null never match.
+    values stay together. Keys with a null never match. Two rows of one block
+    also meet in the block's groups with others: to treat every pair once, skip
+    pairs of equal ``_block`` where ``_own`` is false.
     """
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
     blocks = F.ceil(F.col("_size") / F.lit(block_rows)).cast("int")
-    own = F.pmod(F.xxhash64(spread_by), F.col("_blocks")).cast("int")
+    block = F.pmod(F.xxhash64(spread_by), F.col("_blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
-                       lambda j: F.struct(F.least("_own", j).alias("a"), F.greatest("_own", j).alias("b")))
+                       lambda j: F.struct(F.least("_block", j).alias("a"), F.greatest("_block", j).alias("b")))
     return (rows.join(sizes, keys)
-            .withColumn("_blocks", blocks).withColumn("_own", own)
+            .withColumn("_blocks", blocks).withColumn("_block", block)
             .withColumn("_pair", F.explode(pair))
             .withColumn(GROUP, F.xxhash64(*keys, "_pair.a", "_pair.b"))
-            .drop("_size", "_blocks", "_own", "_pair"))
+            .withColumn("_own", F.col("_pair.a") == F.col("_pair.b"))
+            .drop("_size", "_blocks", "_pair"))
 
 
 def map_groups(rows: DataFrame, compare: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]],
