@@ -26,7 +26,6 @@ from weblytics.llm.scratch import stored
 
 START = "▁"  # marks the start of a word in the vocabulary's pieces
 END = ""          # the end of a text, counted as a word
-_LONGEST_PIECE = 16
 _FLUSH_WORDS = 400_000
 _PSEUDO = 0.1
 
@@ -68,22 +67,27 @@ class PieceLattice:
         later = math.log(later_total)
         self.stop = math.log(stops or 1) - later
         self.escape = -later  # a character spelled by its bytes
+        lengths: dict[str, set[int]] = {}
+        for piece in counts:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {ending: tuple(found) for ending, found in lengths.items()}  # of the pieces with an ending
         self.pieces = {p: math.log(n) - (first if p.startswith(START) else later) for p, n in counts.items() if n > 0}
 
     def log_probability(self, word: str) -> float:
         """Natural log of the summed probability of all segmentations of ``word``."""
         text = START + word
-        pieces = self.pieces
-        forward = [0.0]
+        pieces, lengths, forward = self.pieces, self.lengths, [0.0]
         for end in range(1, len(text) + 1):
-            # Any character can also be spelled by its bytes.
-            arcs = [forward[end - 1] + self.escape - len(text[end - 1].encode("utf-8", "replace")) * math.log(256)]
-            for start in range(max(0, end - _LONGEST_PIECE), end):
-                score = pieces.get(text[start:end])
-                if score is not None:
-                    arcs.append(forward[start] + score)
+            last = text[end - 1]
+            score = pieces.get(last)
+            if score is None:  # not in the vocabulary: spelled by its bytes
+                score = self.escape - len(last.encode("utf-8", "replace")) * math.log(256)
+            arcs = [forward[end - 1] + score]
+            for length in lengths.get(text[end - 2:end], ()) if end > 1 else ():
+                if length <= end and (score := pieces.get(text[end - length:end])) is not None:
+                    arcs.append(forward[end - length] + score)
             best = max(arcs)
-            forward.append(best + math.log(sum(math.exp(a - best) for a in arcs)) if len(arcs) > 1 else best)
+            forward.append(best + math.log(sum([math.exp(a - best) for a in arcs])) if len(arcs) > 1 else best)
         return forward[-1] + self.stop
 
 
