@@ -10,8 +10,10 @@ any do so better.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -34,6 +36,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {"": []}
@@ -46,10 +49,29 @@ class WordTokenizer:
         if len(self.known) > _MEMO_WORDS:
             self.known = {"": []}
         if new := [w for w in set(words) if w not in self.known]:
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update(zip(new, [e.ids for e in encoded], strict=True))
+            self._learn(new)
         return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
 
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize words; those that differ only in case or in a last full stop or comma share the work.
+
+        The tokenizer lower-cases, and its tokens never span letters and punctuation.
+        """
+        bare = {w: w[:-1] if w[-1] in ".," and w[:-1].isalpha() else w for w in words}
+        bare = {w: b.lower() if b.isascii() else b for w, b in bare.items()}
+        if new := [*{b for b in bare.values() if b not in self.known}, *(p for p in ".," if p not in self.known)]:
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update(zip(new, [e.ids for e in encoded], strict=True))
+        for word, b in bare.items():
+            if word != b:
+                self.known[word] = self.known[b] + self.known[word[-1]] if len(word) > len(b) else self.known[b]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(definition)
+
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", *,
                  max_tokens: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
@@ -63,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file of a few MB
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"], strict=True):
