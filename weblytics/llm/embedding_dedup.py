@@ -66,7 +66,8 @@ def _filter_rows(count: int, words: int):
                 if len(vector) not in codes:
                     codes[len(vector)] = product_code(len(vector), words)
                 found.append(best_filters(vector.astype(np.float64), codes[len(vector)], count))
-            yield pd.DataFrame({"rep": batch["rep"], "label": batch["label"], "filters": found})
+            yield pd.DataFrame({"rep": batch["rep"], "label": batch["label"], "length": batch["vector"].map(len),
+                                "filters": found})
     return run
 
 
@@ -88,10 +89,7 @@ def _seen_earlier(filters: np.ndarray, here: int) -> np.ndarray:
 def _linked(least_cosine: float):
     """Verify the vectors of a filter; count each link in the first filter both ends share."""
     def compare(group: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        vectors = group["vector"]
-        if len({len(v) for v in vectors}) > 1:
-            return {}  # one filter number, vectors of different length
-        unit = matrix(vectors)
+        unit = matrix(group["vector"])
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         linked = unit @ unit.T >= least_cosine
         np.fill_diagonal(linked, False)
@@ -146,11 +144,12 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     types = {f.name: f.dataType.simpleString() for f in reps.schema}
     decoded = stored(reps.select("rep", "label", "vector").mapInPandas(
-        _filter_rows(filters, words), f"rep {types['rep']}, label {types['label']}, filters array<long>"), "filters")
-    index = decoded.select("rep", "label", F.explode("filters").alias("filter"))
-    groups = (comparison_groups(index, ["label", "filter"], "rep", BLOCK_ROWS)
+        _filter_rows(filters, words), f"rep {types['rep']}, label {types['label']}, length int, "
+        "filters array<long>"), "filters")
+    index = decoded.select("rep", "label", "length", F.explode("filters").alias("filter"))
+    groups = (comparison_groups(index, ["label", "length", "filter"], "rep", BLOCK_ROWS)
               .join(reps.select("rep", "vector", "size"), "rep").join(decoded.select("rep", "filters"), "rep"))
-    found = stored(map_groups(groups.drop("label"), _linked(least_cosine),
+    found = stored(map_groups(groups.drop("label", "length"), _linked(least_cosine),
                               f"rep {types['rep']}, parent {types['rep']}, links long"), "vector-links")
 
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))

@@ -62,8 +62,19 @@ def _layouts(articles: list[str], draw: random.Random) -> Iterator[str]:
             prose(5, 80)) for _ in range(draw.randint(1, 6)))
         return _closed(draw.choice(LONG), "other", items)
 
+    def own() -> str:
+        """What articles hold besides long paragraphs."""
+        return draw.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<p>{}</p>", '<p>{} <a href="#">{}</a> {}</p>',
+                            "<blockquote><p>{}</p></blockquote>", "<ul><li>{}</li><li>{}</li></ul>"]).format(
+            prose(1, 8), prose(1, 20), prose(1, 20))
+
     for article in articles:
         inner = article
+        if draw.random() < 0.4:
+            inner = re.sub(r"(<h1[^>]*>).*?</h1>", lambda m: f"{m[1]}{prose(1, 5)}</h1>", inner, count=1, flags=re.DOTALL)
+        for _ in range(draw.randint(0, 3)):
+            place = draw.choice([m.end() for m in re.finditer("</p>|</h1>", inner)] or [len(inner)])
+            inner = inner[:place] + own() + inner[place:]
         if draw.random() < 0.3:  # something foreign between two paragraphs
             place = draw.choice([m.end() for m in re.finditer("</p>|</h1>", inner)] or [len(inner)])
             inner = inner[:place] + other() + inner[place:]

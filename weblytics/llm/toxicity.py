@@ -112,7 +112,7 @@ class NeighbourIndex:
         self.postings = np.zeros((len(idf), size), np.float32)
         for example, (terms, counts) in enumerate(rows):
             self.postings[terms, example] = self.weights(terms, counts)
-        self.block_max = self.postings.reshape(len(idf), -1, BLOCK).max(axis=2)
+        self.block_max = self.postings.reshape(len(idf), size // BLOCK, BLOCK).max(axis=2)
 
     def weights(self, terms, counts) -> np.ndarray:
         weighted = (1 + np.log(np.asarray(counts, np.float64))) * self.idf[terms]
