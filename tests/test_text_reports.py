@@ -68,12 +68,12 @@ def test_approx_top_words_bounds(spark, sf001):
         assert abs(exact[word] - est) <= 0.0001 * total
 
 
-def test_misra_gries_bounds_with_tiny_capacity(spark):
-    # A skewed token stream split over many partitions; capacity 20 forces pruning.
-    rows = [("w%d" % (i % 50),) for i in range(5000)] + [("hot",)] * 3000
+def test_frequent_words_among_more_words_than_are_tracked(spark):
+    # A skewed token stream over many partitions with far more words than the sketch tracks.
+    rows = [("w%d" % i,) for i in range(5000)] + [("hot",)] * 3000 + [("warm",)] * 300
     tokens = spark.createDataFrame(rows, "word string").repartition(7)
     got = {r["word"]: r["n_estimate"]
            for r in wd.approx_frequent_words(tokens, support=0.1, error=0.05).collect()}
-    total = len(rows)
     assert set(got) == {"hot"}
-    assert 3000 - 0.05 * total <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 0.05 * len(rows)
+

@@ -94,11 +94,17 @@ def event_time(time_text: str | Column) -> Column:
 
 
 def time_label(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy.MM.dd:HH:mm:ss")
+    """``yyyy.MM.dd:HH:mm:ss`` of a zone-free time.
+
+    Made from its text: date_format would convert it through the session's
+    time zone and shift hours that a clock change skips there.
+    """
+    return F.translate(ts.cast("string"), "- ", ".:")
 
 
 def hour_bucket(ts: Column) -> Column:
-    return F.date_format(ts, "yyyyMMddHH")
+    """``yyyyMMddHH`` of a zone-free time, whatever the session's time zone."""
+    return F.translate(F.substring(ts.cast("string"), 1, 13), "- ", "")
 
 
 def referer_domain(referer: str | Column) -> Column:

@@ -8,17 +8,12 @@ before the shuffle and no task sees all occurrences of one word.
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblytics.functions.text import space_piece_array, whitespace_token_array
 from weblytics.operators.util import top_n_by_count
-from weblytics.session import checkpoint_root
 
 
 def _explode_tokens(lines: DataFrame, tokens, keep: list[str]) -> DataFrame:
@@ -59,59 +54,21 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     return top_n_by_count(counts, "n", "word", n)
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Frequent-items summary of one partition in at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly, added to the summary, and whenever the
-    summary holds more than ``capacity`` words the (capacity+1)-th largest
-    counter is subtracted from all counters and non-positive ones are dropped.
-    Every subtraction removes at least capacity+1 times its amount from the
-    counter total, so no counter is more than tokens / (capacity + 1) too low,
-    and none is ever too high. A final row with a NULL word carries the
-    partition's token total.
-    """
-    summary = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        words = batch["word"]
-        total += len(words)
-        summary = summary.add(words.value_counts(), fill_value=0)
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.astype("int64").values})
-    yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-
-# The sketch runs in Python workers; shipping this module's functions by value
-# means the workers need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def approx_frequent_words(tokens: DataFrame, support: float = 0.001,
                           error: float = 0.0001) -> DataFrame:
     """Words occurring in at least ``support`` of all tokens, with estimates.
 
-    Every partition keeps a Misra-Gries summary of ``ceil(1 / error)`` counters,
-    so memory per task is bounded whatever the corpus size. Summaries are
-    merged by summing counters per word (the errors add up to at most
-    ``error`` times the token count N). A word is reported when its estimate
-    reaches ``(support - error) * N``: every word with at least
-    ``support * N`` occurrences is reported, none below ``(support - error) * N``,
-    and every estimate is within ``error * N`` below the exact count.
+    Spark's frequent-items sketch counts in bounded memory: with m tracked
+    items an estimate is at most 3.5 / m of all N tokens above the exact count
+    and never below it. So every word with ``support * N`` occurrences is
+    reported, and none with fewer than ``(support - error) * N``.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    capacity = math.ceil(1.0 / error)
-    summaries = tokens.select(F.col("word").cast("string")).mapInPandas(
-        lambda it: _misra_gries(it, capacity), "word string, n bigint")
-    # The merged summaries (at most ``capacity`` rows per partition) are saved
-    # to the shared checkpoint folder, so the corpus is read and sketched once
-    # for both the token total and the report.
-    checkpoint_root(tokens.sparkSession)
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_estimate")).checkpoint(eager=True)
-    total = merged.filter(F.col("word").isNull()).select(F.sum("n_estimate")).scalar()
-    return (merged.filter(F.col("word").isNotNull()
-                          & (F.col("n_estimate") >= F.lit(support - error) * total))
-            .select("word", F.col("n_estimate").cast("bigint")))
+    tracked = math.ceil(3.5 / error)
+    at_most = min(math.ceil(1 / (support - error)), tracked)  # so many words can reach the support
+    found = tokens.agg(F.call_function("approx_top_k", F.col("word"), F.lit(at_most), F.lit(tracked)).alias("top"),
+                       F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top"))
+            .filter(F.col("count") >= support * F.col("total"))
+            .select(F.col("item").alias("word"), F.col("count").alias("n_estimate")))

@@ -55,3 +55,13 @@ def item_cf_resume_job(spark: SparkSession, tables_dir: str, out_path: str | Non
     """Finish every saved run from its postings and matrix; scores written per run."""
     out_path = out_path or scratch_path(spark, "resumed_scores")
     return jobs.item_cf_resume_job(spark, _lines(spark, tables_dir), out_path)
+
+
+def item_cf_top_n_from_saved_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's 10 best unrated items by a finished run's saved scores, without recomputing them."""
+    lines = read_table(spark, tables_dir, "saved_run_lines")
+    scores = read_stage_lines(lines, stages=("step4",)).select(
+        "run", F.col("a").alias("user_id"), F.col("b").alias("item_id"), F.col("value").alias("score"))
+    rated = read_stage_lines(lines, stages=("step3_1",)).select(
+        "run", F.col("b").alias("user_id"), F.col("a").alias("item_id"))
+    return item_cf.top_saved(scores, rated, 10)

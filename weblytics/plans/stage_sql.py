@@ -73,3 +73,24 @@ SELECT m.run, r.user_id, m.b AS item_id, sum(r.pref * CAST(m.value_text AS BIGIN
 FROM R r JOIN rows m ON r.item_id = m.a
 WHERE m.stage = 'step2'
 GROUP BY m.run, r.user_id, m.b"""
+
+
+ITEM_CF_TOP_N_FROM_SAVED_SCORES = r"""
+WITH parts AS (
+  SELECT regexp_extract(file_path, '^(.*)/([^/]+)/[^/]*$', 1) AS run,
+         regexp_extract(file_path, '^(.*)/([^/]+)/[^/]*$', 2) AS stage, string_split(line, chr(9)) AS p
+  FROM saved_run_lines),
+scores AS (
+  SELECT run, p[1]::BIGINT AS user_id, split_part(p[2], ',', 1)::BIGINT AS item_id,
+         max(split_part(p[2], ',', 2)::DOUBLE) AS score
+  FROM parts WHERE stage = 'step4' AND len(p) = 2 AND regexp_full_match(p[1], '-?[0-9]{1,18}')
+    AND regexp_full_match(p[2], '-?[0-9]{1,18},[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+  GROUP BY ALL),
+rated AS (
+  SELECT run, split_part(p[2], ':', 1)::BIGINT AS user_id, p[1]::BIGINT AS item_id
+  FROM parts WHERE stage = 'step3_1' AND len(p) = 2 AND regexp_full_match(p[1], '-?[0-9]{1,18}')
+    AND regexp_full_match(p[2], '-?[0-9]{1,18}:[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
+SELECT run, user_id, row_number() OVER (PARTITION BY run, user_id ORDER BY score DESC, item_id) AS rank, item_id, score
+FROM scores ANTI JOIN rated USING (run, user_id, item_id)
+QUALIFY rank <= 10
+"""

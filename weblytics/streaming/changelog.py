@@ -34,9 +34,18 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
     return run
 
 
-def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """All stored rows (optionally only of batches before ``before``)."""
-    log = spark.read.parquet(path)
+def read_log(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """All stored rows (optionally only of batches before ``before``).
+
+    ``schema`` names the columns without the batch id. Before the first result
+    is stored, or the folder exists, the table is empty.
+    """
+    full = f"{schema}, {BATCH} long"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        log = spark.read.schema(full).parquet(path)
+    else:
+        log = spark.createDataFrame([], full)
     return log if before is None else log.filter(F.col(BATCH) < before)
 
 

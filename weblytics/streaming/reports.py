@@ -24,6 +24,7 @@ from weblytics.operators.skew import salted_join
 from weblytics.streaming import changelog as cl
 
 USER_BUCKETS = 64
+PREFERENCE_SCHEMA = "user_id long, movie_id long, pref double, rated_at timestamp, rating_id long"
 EVENT_LOG_SCHEMA = "rating_id long, user_id long, item_id long, user_bucket long, batch_id long"
 
 
@@ -60,7 +61,7 @@ def start_page_views(spark: SparkSession, src: str, table: str, checkpoint: str,
 
 
 def read_page_views(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table), ["request"])
+    return cl.latest_per_key(cl.read_log(spark, table, "request string, pv long"), ["request"])
 
 
 def start_hourly_page_views(spark: SparkSession, src: str, table: str, checkpoint: str,
@@ -72,7 +73,8 @@ def start_hourly_page_views(spark: SparkSession, src: str, table: str, checkpoin
 
 
 def read_hourly_page_views(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table), ["hour_bucket", "request"])
+    return cl.latest_per_key(cl.read_log(spark, table, "hour_bucket string, request string, pv long"),
+                             ["hour_bucket", "request"])
 
 
 # Words ---------------------------------------------------------------------------
@@ -87,7 +89,7 @@ def start_word_count(spark: SparkSession, src: str, table: str, checkpoint: str,
 
 
 def read_word_count(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table), ["word"])
+    return cl.latest_per_key(cl.read_log(spark, table, "word string, n long"), ["word"])
 
 
 # Ratings -------------------------------------------------------------------------
@@ -115,7 +117,7 @@ def start_preference_upserts(spark: SparkSession, src: str, schema: str, table:
 
 
 def read_preferences(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table), ["user_id", "movie_id"],
+    return cl.latest_per_key(cl.read_log(spark, table, PREFERENCE_SCHEMA), ["user_id", "movie_id"],
                              order=[F.col("rated_at"), F.col("rating_id")])
 
 
@@ -196,5 +198,6 @@ def start_cooccurrence(spark: SparkSession, src: str, schema: str, table_root: s
 
 
 def read_cooccurrence(spark: SparkSession, table_root: str) -> DataFrame:
-    cells = cl.sum_per_key(cl.read_log(spark, f"{table_root}/cells"), ["item_a", "item_b"], "n")
+    cells = cl.sum_per_key(cl.read_log(spark, f"{table_root}/cells", "item_a long, item_b long, n long"),
+                           ["item_a", "item_b"], "n")
     return cells.filter(F.col("n") > 0)
