@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
-
-    The row count is checked with one small job; a larger table is returned
-    unchanged, so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_n_by_count(counts: DataFrame, count_col: str, key_col: str, n: int) -> DataFrame:
     """The ``n`` rows with the largest ``count_col`` (ties: smaller ``key_col``), ranked 1..n.
 

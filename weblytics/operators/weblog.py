@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblytics.functions import logfields as lf
-from weblytics.operators.util import broadcast_if_small, top_n_by_count
+from weblytics.operators.util import top_n_by_count
 
 # The tracked pages of the original site, for callers without a page table.
 DEFAULT_TRACKED_PAGES = ["/about", "/black-ip-list", "/finance-rhive-repurchase/",
@@ -66,20 +66,16 @@ def tracked_paths(site_pages: DataFrame) -> DataFrame:
     return site_pages.filter(F.col("tracked")).select(F.col("path").alias("_page"))
 
 
-def allowlisted_requests(valid: DataFrame, pages: DataFrame | list[str],
-                         max_broadcast_pages: int = 1_000_000) -> DataFrame:
+def allowlisted_requests(valid: DataFrame, pages: DataFrame | list[str]) -> DataFrame:
     """Valid requests whose path equals a tracked page exactly.
 
     ``pages`` is a one-column table of paths (see ``tracked_paths``) or a
-    list. The page table is broadcast only after its row count is checked;
-    a larger one takes a shuffle join.
+    list. Spark broadcasts the table when its statistics show that it is small.
     """
     if isinstance(pages, list):
         return valid.filter(F.col("request").isin(pages))
-    page_col = pages.columns[0]
-    pages = broadcast_if_small(pages.select(F.col(page_col).alias("_page")).distinct(),
-                               max_broadcast_pages)
-    return valid.join(pages, F.col("request") == F.col("_page"), "left_semi")
+    paths = pages.select(F.col(pages.columns[0]).alias("_page"))
+    return valid.join(paths, F.col("request") == F.col("_page"), "left_semi")
 
 
 def page_views(allowlisted: DataFrame) -> DataFrame:
