@@ -14,7 +14,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,46 +24,43 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from weblytics.llm.scratch import stored
 
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 1_000_000
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts under a tokenizer whose tokens never span ASCII white space.
 
-    Words recur, so their ids are remembered; the memory starts afresh when it
-    holds many words.
+    Words recur, so the dict remembers their ids as little-endian bytes; the
+    memory starts afresh when it holds many words.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {"": []}
+
+    def __missing__(self, word: str) -> bytes:
+        """Tokenize a new word; forms that differ in case or a last full stop or comma share the work.
+
+        The tokenizer lower-cases, and its tokens never span letters and punctuation.
+        """
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
     def ids(self, text: str | None) -> np.ndarray:
         text = text or ""
         for space in "\t\n\r\f\v":
             text = text.replace(space, " ")
-        words = text.split(" ")
-        if len(self.known) > _MEMO_WORDS:
-            self.known = {"": []}
-        if new := [w for w in set(words) if w not in self.known]:
-            self._learn(new)
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Tokenize words; those that differ only in case or in a last full stop or comma share the work.
-
-        The tokenizer lower-cases, and its tokens never span letters and punctuation.
-        """
-        bare = {w: w[:-1] if w[-1] in ".," and w[:-1].isalpha() else w for w in words}
-        bare = {w: b.lower() if b.isascii() else b for w, b in bare.items()}
-        if new := [*{b for b in bare.values() if b not in self.known}, *(p for p in ".," if p not in self.known)]:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, [e.ids for e in encoded], strict=True))
-        for word, b in bare.items():
-            if word != b:
-                self.known[word] = self.known[b] + self.known[word[-1]] if len(word) > len(b) else self.known[b]
+        if len(self) > _MEMO_WORDS:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = np.append(tokenizer.ids(text), np.uint32(end_id)).astype("<u4")
+                ids = np.append(tokenizer.ids(text), np.array(end_id, "<u4"))
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):
                     part = ids[start:start + max_tokens]
                     row = (doc, piece, start, len(part), zlib.crc32(part.tobytes()))
