@@ -54,7 +54,8 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(counts) > _FLUSH_WORDS:
                 yield table()
                 counts.clear()
-    yield table()
+    if counts:
+        yield table()
 
 
 class PieceLattice:
@@ -103,7 +104,8 @@ def _learn_pieces(words: DataFrame, model: bytes) -> PieceLattice:
         for batch in batches:
             for cut in tokenizer.encode(batch["word"].tolist(), out_type=str, num_threads=1):
                 counts.update(cut)
-        yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"piece": list(counts), "n": list(counts.values())})
 
     tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
     vocabulary = {tokenizer.id_to_piece(k): _PSEUDO for k in range(tokenizer.get_piece_size())

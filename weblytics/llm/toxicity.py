@@ -46,9 +46,9 @@ def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
             words = set((text or "").lower().split())
             counts[toxic].update(set(chain.from_iterable(map(word_terms, words))))
-        terms = list(counts[0].keys() | counts[1].keys())
-        yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms],
-                            "clean": [counts[0][t] for t in terms]})
+        if terms := list(counts[0].keys() | counts[1].keys()):
+            yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms],
+                                "clean": [counts[0][t] for t in terms]})
 
 
 def choose_terms(sample: DataFrame, max_terms: int, min_chi_square: float) -> list[str]:
