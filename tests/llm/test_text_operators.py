@@ -2,17 +2,20 @@
 
 import itertools
 import math
+import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from weblytics.llm import packing, pii, simhash, toxicity
 from weblytics.llm.boosting import fit_boosted_trees
-from weblytics.llm.lattice_lm import START, PieceLattice
+from weblytics.llm.lattice_lm import START, PieceLattice, lattice_scores
 from weblytics.llm.slice_hash import xxh64_slices
 
 ODD_TEXTS = [None, "", " \t\n", "one", "One TWO", "É à b", "x" * 5000, "a b c " * 3000, "a\vb\fc"]
@@ -147,6 +150,25 @@ def test_lattice_sums_all_segmentations():
     assert math.isfinite(lattice.log_probability("é" * 20_000))
 
 
+@pytest.mark.parametrize("frequent_words", [0, 1000])
+def test_text_probability_draws_words_one_by_one(spark, frequent_words):
+    texts = ["a b a c a", "b b b", "a", "b", "c", "zzq", "zzq a zzq zzq", None, "", "A\tb"]
+    docs = spark.createDataFrame([(k, t, k not in (5, 6)) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, learn boolean").repartition(40)  # some tasks get no row
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    got = {r.doc_id: r for r in lattice_scores(docs, model, F.col("learn"), urn_words=20.0,
+                                               frequent_words=frequent_words).collect()}
+    end = 10 ** got[7].score
+    # A one-word text is the word's own probability, then the end as the second draw.
+    single = {w: 10 ** got[k].score / (20 * end / 21) for w, k in (("a", 2), ("b", 3), ("c", 4), ("zzq", 5))} | {"": end}
+    for k, text in enumerate(texts):
+        words, expected = [*(text or "").lower().split(), ""], 0.0
+        for drawn, word in enumerate(words):
+            expected += math.log10((20 * single[word] + words[:drawn].count(word)) / (20 + drawn))
+        assert got[k].score == pytest.approx(expected), text
+        assert got[k].n_tokens == len(words) and got[k].n_known == len(words) - words.count("zzq")
+
+
 def test_best_two_fit_fills_sequences_without_gaps():
     draw = np.random.default_rng(1)
     lengths = np.concatenate([draw.integers(1, 65, 3000), [64, 64, 1]])

@@ -5,8 +5,10 @@ into pieces is a segmentation, its probability the product of its pieces'. The
 forward recursion sums over all of them. The pieces come from an existing
 tokenizer; their probabilities are learned from the words of the training
 documents, and each such word is also a piece of its own, with its frequency.
-The words of a text are independent given the pieces, so each distinct word is
-scored once and a text adds up its words and its end.
+A word that a text already holds is likelier to come again: words are drawn as
+from an urn that gets a copy of each word drawn. The order of the words then
+does not matter, so each distinct word is scored once, and a text adds up its
+distinct words with their counts, and its end.
 
 Frequent words are looked up where a text is read. Only the others travel, to
 meet the table of distinct words.
@@ -28,6 +30,7 @@ START = "▁"  # marks the start of a word in the vocabulary's pieces
 END = ""          # the end of a text, counted as a word
 _FLUSH_WORDS = 400_000
 _PSEUDO = 0.1
+_LN_10 = math.log(10)
 
 
 def text_words(text: str | None) -> list[str]:
@@ -119,7 +122,7 @@ def _learn_pieces(words: DataFrame, model: bytes) -> PieceLattice:
 
 
 def lattice_scores(docs: DataFrame, model: bytes, learn: Column, id_col: str = "doc_id", text_col: str = "text", *,
-                   frequent_words: int = 200_000) -> DataFrame:
+                   urn_words: float = 1600.0, frequent_words: int = 200_000) -> DataFrame:
     """Log10 probabilities of the texts of ``docs``, learned from the rows that satisfy ``learn``.
 
     ``model`` is a sentencepiece vocabulary file. Returns per row: ``id_col``,
@@ -127,6 +130,10 @@ def lattice_scores(docs: DataFrame, model: bytes, learn: Column, id_col: str = "
     end), ``n_known`` (those that occur in training texts), ``train_tokens``,
     ``base_score`` (words by their smoothed frequency alone) and ``score``.
 
+    ``urn_words`` is how many words the urn holds before a text begins: with
+    fewer, repeated words count for less surprise; with very many, words are
+    independent.
+
     A null or empty text is just an end. Repeated rows are scored and counted
     each. ``frequent_words`` bounds the words that tasks look up in memory; it
     changes no result.
@@ -157,17 +164,19 @@ def lattice_scores(docs: DataFrame, model: bytes, learn: Column, id_col: str = "
         for batch in batches:
             sums, rest = [], []
             for row, text in zip(batch["row"], batch["text"], strict=True):
-                base = score = known = 0
+                base = known = 0
                 counts = Counter(text_words(text))
                 counts[END] += 1
+                length = counts.total()
+                score = (math.lgamma(urn_words) - math.lgamma(urn_words + length)) / _LN_10 + len(counts) * urn_log
                 for word, times in counts.items():
                     if found := frequent.value.get(word):
                         known += times
                         base += times * found[0]
-                        score += times * found[1]
+                        score += found[1] if times == 1 else found[1] + _repeats(urn_words * 10 ** found[1], times)
                     else:
                         rest.append((row, word, times))
-                sums.append((counts.total(), known, base, score))
+                sums.append((length, known, base, score))
             whole = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "score"], index=batch.index)
             yield batch[["row", "id", "learn"]].assign(word=None, times=0, **whole)
             if rest:
@@ -175,15 +184,19 @@ def lattice_scores(docs: DataFrame, model: bytes, learn: Column, id_col: str = "
                     id=None, learn=None, n_tokens=0, n_known=0, base=0.0, score=0.0)[columns]
 
     id_type = docs.schema[id_col].dataType.simpleString()
+    urn_log = math.log10(urn_words)
     columns = ["row", "id", "learn", "word", "times", "n_tokens", "n_known", "base", "score"]
     parts = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
         score_texts, f"row long, id {id_type}, learn boolean, word string, times long, n_tokens long, n_known long, "
                      "base double, score double"), "text-scores")
+    in_urn = urn_words * F.pow(F.lit(10.0), "score")
+    again = F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("times") - 1), F.lit(0.0),
+                        lambda total, drawn: total + F.log10(in_urn + drawn))
     rare = (parts.filter(F.col("word").isNotNull()).select("row", "word", "times")
             .join(words, "word").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.col("base")).alias("more_base"),
-        F.sum(F.col("times") * F.col("score")).alias("more_score")))
+        F.sum(F.when(F.col("times") == 1, F.col("score")).otherwise(F.col("score") + again)).alias("more_score")))
     more = lambda name: F.coalesce(F.col(f"more_{name}"), F.lit(0))
     return parts.filter(F.col("word").isNull()).join(rare, "row", "left").select(
         F.col("id").alias(id_col), F.col("learn").alias("learned"), "n_tokens",
@@ -198,7 +211,12 @@ def _word_score(spelling: float, n: int, total: int, spelled: float) -> float:
         whole = math.log(n / total) + math.log1p(-spelled)
         high, low = max(whole, spelling), min(whole, spelling)
         spelling = high + math.log1p(math.exp(low - high))
-    return spelling / math.log(10)
+    return spelling / _LN_10
+
+
+def _repeats(in_urn: float, times: int) -> float:
+    """Log10 of what the second to last draws of a word add, of which the urn first held ``in_urn``."""
+    return (math.lgamma(in_urn + times) - math.lgamma(in_urn + 1)) / _LN_10
 
 
 def _frequent(words: DataFrame, at_most: int) -> dict[str, tuple[float, float]]:
