@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-A filter is a direction; a vector belongs to the filters that lie closest to it.
-Directions are a product code: the space is cut into four blocks with a few
-random code words each, and every combination of code words is a direction.
-So a vector finds its best filters among millions by adding four small tables,
-without looking at each. Vectors at a high cosine have most of their best
-filters in common. They meet by a join on filters and are verified.
+A filter is a direction, and a vector lies in the cell of the filter with the
+largest product. Directions are a product code: the space is turned at random,
+so that no columns weigh more than others, and cut into four blocks with a few
+random code words each; every combination of code words is a direction.
+
+Two vectors at the least cosine or above are both within half of its angle of
+their midpoint. So each vector joins every filter whose cell may hold such a
+midpoint, which the code words of each block tell without looking at each
+direction. The pairs then meet in the filter of their midpoint and are verified.
 
 Equal vectors are compared once, as a class with a size.
 """
@@ -13,6 +16,7 @@ Equal vectors are compared once, as a class with a size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,72 +29,95 @@ from weblytics.llm.scratch import stored
 from weblytics.llm.vectors import matrix, usable
 
 CODE_BLOCKS = 4
+CELL_ROWS = 16
+SQUARED_DEVIATIONS = 25
 BLOCK_ROWS = 1024
 _SEED = 11
 
 
-def product_code(dimensions: int, words: int) -> list[np.ndarray]:
-    """Random unit code words (words x columns) for each block of columns."""
-    draw = np.random.default_rng(_SEED)
-    widths = [len(part) for part in np.array_split(np.arange(dimensions), CODE_BLOCKS)]
-    codes = [draw.standard_normal((words, width)) for width in widths]
-    return [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12) for c in codes]
-
-
-def best_filters(vector: np.ndarray, codes: list[np.ndarray], count: int) -> np.ndarray:
-    """The numbers of the ``count`` directions with the largest product, in ascending order."""
-    words = len(codes[0])
-    parts = np.split(vector, np.cumsum([c.shape[1] for c in codes])[:-1])
-    tables = [c @ p for c, p in zip(codes, parts, strict=True)]
-
-    def best_sums(a, a_names, b):
-        # The i-th best of one side can only be among the best with the first count / i of the other.
-        a_order, b_order = np.argsort(-a)[:count], np.argsort(-b)[:count]
-        i, j = np.nonzero(np.outer(np.arange(1, len(a_order) + 1), np.arange(1, len(b_order) + 1)) <= count)
-        sums, names = a[a_order[i]] + b[b_order[j]], a_names[a_order[i]] * words + b_order[j]
-        top = np.argsort(-sums, kind="stable")[:count]
-        return sums[top], names[top]
-
-    total, names = tables[0], np.arange(words)
-    for table in tables[1:]:
-        total, names = best_sums(total, names, table)
-    return np.sort(names)
-
-
-def _filter_rows(count: int, words: int):
+class ProductCode:
+    """Random unit code words for each block of columns of the turned space."""
+
+    def __init__(self, dimensions: int, words: int):
+        draw = np.random.default_rng(_SEED)
+        self.turn = np.linalg.qr(draw.standard_normal((dimensions, dimensions)))[0]
+        widths = [len(part) for part in np.array_split(np.arange(dimensions), min(CODE_BLOCKS, dimensions))]
+        self.ends = np.cumsum(widths)[:-1]
+        codes = [draw.standard_normal((words, width)) for width in widths]
+        # A block of one column has two directions only.
+        self.codes = [np.unique(c / np.linalg.norm(c, axis=1, keepdims=True), axis=0) for c in codes]
+        self.sizes = tuple(len(c) for c in self.codes)
+
+    def products(self, unit: np.ndarray) -> list[np.ndarray]:
+        """For each block, the products of the rows of ``unit`` with the code words."""
+        return [part @ c.T for part, c in zip(np.split(unit @ self.turn, self.ends, axis=1), self.codes, strict=True)]
+
+    def near_filters(self, unit: np.ndarray, least_cosine: float) -> list[np.ndarray]:
+        """For each row, all filters whose cells may hold its midpoint with a vector at ``least_cosine`` or above.
+
+        A code word becomes the best of its block only after a move across the
+        planes between it and each better word. The squares of these moves add
+        up over the blocks, to the squared tangent of half the angle at most.
+        In the turned space the way to the midpoint has a random direction, so
+        that only its share of one column counts, with five standard deviations
+        of room; up to 25 columns this is the full bound.
+        """
+        lowest = least_cosine - 1e-6  # covers rounding
+        reach = (1 - lowest) / (1 + lowest) * min(1.0, SQUARED_DEVIATIONS / unit.shape[1])
+        moves = []
+        for table, code in zip(self.products(unit), self.codes, strict=True):
+            apart = np.linalg.norm(code[:, None] - code[None, :], axis=2) + np.eye(len(code))
+            moves.append(np.stack([((table - table[:, [w]]) / apart[w]).max(axis=1) ** 2 for w in range(len(code))], axis=1))
+        found = []
+        for row in range(len(unit)):
+            total, names = np.zeros(1), np.zeros(1, np.int64)
+            for move in moves:
+                sums = total[:, None] + move[row]
+                at, word = np.nonzero(sums <= reach)
+                total, names = sums[at, word], names[at] * move.shape[1] + word
+            found.append(names)
+        return found
+
+    def midpoints_in(self, unit: np.ndarray, number: int) -> np.ndarray:
+        """Which pairs of rows have their midpoint in the cell of filter ``number``."""
+        inside = np.ones((len(unit), len(unit)), bool)
+        for table, best in zip(self.products(unit), np.unravel_index(number, self.sizes), strict=True):
+            for word in range(table.shape[1]):
+                lead = table[:, best] - table[:, word]
+                if word < best:  # a tie goes to the first word
+                    inside &= lead[:, None] + lead[None, :] > 0
+                elif word > best:
+                    inside &= lead[:, None] + lead[None, :] >= 0
+        return inside
+
+
+@lru_cache(maxsize=4)
+def product_code(dimensions: int, words: int) -> ProductCode:
+    """The code for vectors of a length, made once per Python worker."""
+    return ProductCode(dimensions, words)
+
+
+def _unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
+    rows = matrix(vectors)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _filter_rows(least_cosine: float, words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            found = []
-            for vector in batch["vector"]:
-                if len(vector) not in codes:
-                    codes[len(vector)] = product_code(len(vector), words)
-                found.append(best_filters(vector.astype(np.float64), codes[len(vector)], count))
-            yield pd.DataFrame({"rep": batch["rep"], "label": batch["label"], "length": batch["vector"].map(len),
-                                "filters": found})
+            for length, part in batch.groupby(batch["vector"].map(len)):
+                for at in range(0, len(part), BLOCK_ROWS):
+                    rows = part.iloc[at:at + BLOCK_ROWS]
+                    found = product_code(length, words).near_filters(_unit(rows["vector"]), least_cosine)
+                    yield pd.DataFrame({"rep": rows["rep"], "label": rows["label"], "length": length, "filters": found})
     return run
 
 
-def _seen_earlier(filters: np.ndarray, here: int) -> np.ndarray:
-    """Which pairs of rows share a filter with a smaller number than ``here``."""
-    values, inverse, counts = np.unique(filters, return_inverse=True, return_counts=True)
-    column = np.cumsum(wanted := (values < here) & (counts > 1)) - 1
-    seen = np.zeros((len(filters), len(filters)), bool)
-    row, at = np.nonzero(wanted[inverse.reshape(filters.shape)])
-    column = column[inverse.reshape(filters.shape)[row, at]]
-    for first in range(0, int(wanted.sum()), 512):
-        part = (column >= first) & (column < first + 512)
-        has = np.zeros((len(filters), 512), np.float32)
-        has[row[part], column[part] - first] = 1
-        seen |= has @ has.T > 0
-    return seen
-
-
-def _linked(least_cosine: float):
-    """Verify the vectors of a filter; count each link in the first filter both ends share."""
+def _linked(least_cosine: float, words: int):
+    """Verify the vectors of a filter; count each link in the filter of its midpoint."""
     def compare(group: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        unit = matrix(group["vector"])
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        unit = _unit(group["vector"])
         linked = unit @ unit.T >= least_cosine
         np.fill_diagonal(linked, False)
         if not linked.any():
@@ -98,7 +125,7 @@ def _linked(least_cosine: float):
         rows = np.flatnonzero(linked.any(axis=1))
         linked = linked[np.ix_(rows, rows)]
         own, block, reps, sizes = (group[c][rows] for c in ("_own", "_block", "rep", "size"))
-        linked &= ~_seen_earlier(np.stack(group["filters"][rows]), group["filter"][0])
+        linked &= product_code(unit.shape[1], words).midpoints_in(unit[rows], group["filter"][0])
         linked &= own[:, None] | (block[:, None] != block[None, :])
         links = linked @ sizes
         parent, rest = reps.copy(), links > 0
@@ -117,7 +144,7 @@ def _linked(least_cosine: float):
 
 
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                     label_col: str = "label", *, least_cosine: float = 0.98, filters: int = 32) -> DataFrame:
+                     label_col: str = "label", *, least_cosine: float = 0.98) -> DataFrame:
     """Link vectors of equal label whose cosine is ``least_cosine`` or more.
 
     Returns per row of ``vectors``: ``id_col``, ``n_links`` (other vectors
@@ -126,10 +153,10 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     all zero, or holds nulls or non-finite numbers links with nothing, nor does
     one without a label or id.
 
-    ``filters`` is the number of best filters a vector joins; more find more of
-    the pairs close to the least cosine. The code has as many directions as
-    vectors times filters or more, so that filters stay nearly empty at any
-    size. All links found are verified; none is dropped.
+    Up to 25 columns all such pairs are found. Above, a pair is missed only if
+    the random turn puts its difference five standard deviations off, whatever
+    the vectors look like and however many there are. The number of filters
+    grows with the table, so that their cells stay small.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     valid = rows.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & usable(F.col("vector")))
@@ -140,16 +167,16 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     classes = members.groupBy(*key).agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("size"))
     reps = stored(valid.join(classes.select(F.col("rep").alias("id"), "size"), "id").dropDuplicates(["id"])
                   .select(F.col("id").alias("rep"), "label", "vector", "size"), "vector-classes")
-    words = max(8, int(np.ceil((reps.count() * filters) ** (1 / CODE_BLOCKS))))
+    words = max(2, int(np.ceil((reps.count() / CELL_ROWS) ** (1 / CODE_BLOCKS))))
 
     types = {f.name: f.dataType.simpleString() for f in reps.schema}
     decoded = stored(reps.select("rep", "label", "vector").mapInPandas(
-        _filter_rows(filters, words), f"rep {types['rep']}, label {types['label']}, length int, "
+        _filter_rows(least_cosine, words), f"rep {types['rep']}, label {types['label']}, length int, "
         "filters array<long>"), "filters")
     index = decoded.select("rep", "label", "length", F.explode("filters").alias("filter"))
     groups = (comparison_groups(index, ["label", "length", "filter"], "rep", BLOCK_ROWS)
-              .join(reps.select("rep", "vector", "size"), "rep").join(decoded.select("rep", "filters"), "rep"))
-    found = stored(map_groups(groups.drop("label", "length"), _linked(least_cosine),
+              .join(reps.select("rep", "vector", "size"), "rep"))
+    found = stored(map_groups(groups.drop("label", "length"), _linked(least_cosine, words),
                               f"rep {types['rep']}, parent {types['rep']}, links long"), "vector-links")
 
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
