@@ -76,6 +76,23 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({first(p) for p in prints})
 
 
+def test_texts_with_null_or_shared_ids_are_dropped_one_by_one(spark):
+    draw = random.Random(9)
+    texts = [" ".join(f"w{draw.randint(0, 999)}" for _ in range(60)) for _ in range(6)]  # made-up texts, far apart
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == sorted(texts[:5])
+    # "grumbo" stands for an insult in the made-up language.
+    taught = [(100 + k, f"{texts[5]} {'grumbo' if k % 4 == 0 else 'fine'}", int(k % 4 == 0)) for k in range(200)]
+    insults = [(None, "you grumbo"), (7, "a grumbo")]
+    docs = spark.createDataFrame([*rows, *insults, *[r[:2] for r in taught]], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, y) for k, _, y in taught], "doc_id long, toxic int")
+    left = toxicity.drop_toxic(docs, labels)
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted([t for _, t in rows] + [t for _, t, y in taught if not y])
+
+
 def test_groups_of_an_empty_table(spark):
     assert simhash.simhash_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from weblytics.llm.components import connected_components
 from weblytics.llm.groups import comparison_groups, map_groups
+from weblytics.llm.row_keys import match_rows, text_key
 from weblytics.llm.scratch import stored
 from weblytics.llm.slice_hash import xxh64_slices
 
@@ -76,17 +77,20 @@ def _pieces(texts: list[str | None]) -> Iterator[list[str | None]]:
         yield run
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(id, fingerprint) per row of ``docs``; the fingerprint's bits are a signed long."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, *, keyed: bool = False) -> DataFrame:
+    """(id, fingerprint) per row of ``docs``, with ``keyed`` also text_key; the fingerprint's bits are a signed long."""
+    key = ["text_key"] * keyed
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": np.concatenate(
+            yield pd.DataFrame({**{c: batch[c] for c in ["id", *key]}, "fingerprint": np.concatenate(
                 [np.zeros(0, np.int64), *(text_fingerprints(run, shingle_words).view(np.int64)
                                           for run in _pieces(batch["text"].tolist()))])})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"id {id_type}, fingerprint long")
+    text = F.col(text_col)
+    return docs.select(F.col(id_col).alias("id"), text.alias("text"), *[text_key(text).alias(c) for c in key]).mapInPandas(
+        run, f"id {id_type}, " + "text_key string, " * keyed + "fingerprint long")
 
 
 def _budgets(max_bits: int) -> list[int]:
@@ -170,6 +174,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, block_rows: int = BLOC
                       "left long, right long").distinct()
 
 
+def _components(prints: DataFrame, max_bits: int, *first: Column) -> DataFrame:
+    """(fingerprint, component) and the aggregates ``first`` for each distinct fingerprint of ``prints``."""
+    distinct = prints.groupBy("fingerprint").agg(*first)
+    links = fingerprint_links(distinct.select("fingerprint"), max_bits)
+    parts = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
+    return distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                    shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
@@ -182,11 +194,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Repeated rows are kept; other columns are ignored.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    links = fingerprint_links(first.select("fingerprint"), max_bits)
-    parts = connected_components(links, "left", "right").withColumnRenamed("node", "fingerprint")
-    labelled = first.join(parts, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
+    labelled = _components(prints, max_bits, F.min("id").alias("first_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = labelled.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select(
@@ -198,11 +206,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each SimHash group, the one with the smallest id.
 
-    Repeated rows of that document are repeated copies, so only one stays. Of
-    documents with null ids only those grouped with no other id are at stake:
-    one per fingerprint stays.
+    Repeated rows of that document are repeated copies, so only one stays. A
+    document with a null id stays only if its group has no other id. Documents
+    of different groups never replace each other, even if they share an id.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle_words=shingle_words, max_bits=max_bits)
-    kept = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct()
-    same = docs[id_col].eqNullSafe(kept[id_col])
-    return docs.join(kept, same, "left_semi").dropDuplicates([id_col])
+    prints = stored(fingerprints(docs, id_col, text_col, shingle_words, keyed=True), "fingerprints")
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    kept = (_components(prints, max_bits, F.min(row).alias("first")).groupBy("component")
+            .agg(F.min("first").alias("first")).select("first.id", "first.text_key"))
+    return match_rows(docs, kept, id_col, text_col, "left_semi").dropDuplicates([id_col, "text_key"]).drop("text_key")

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weblytics.llm.row_keys import match_rows, text_key
 from weblytics.llm.scratch import stored
 
 STEMS = (3, 4, 5, 6, 7, 8)
@@ -66,7 +67,11 @@ def choose_terms(sample: DataFrame, max_terms: int, min_chi_square: float) -> li
 
 
 def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """(id, terms, counts) per row of ``docs`` (id, text): how many words carry each chosen term."""
+    """(id, terms, counts) per row of ``docs`` (id, text): how many words carry each chosen term.
+
+    A column text_key of ``docs`` stays.
+    """
+    kept = [c for c in docs.columns if c != "text"]
     numbers = {t: k for k, t in enumerate(terms)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,11 +97,11 @@ def term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
                         for number in hits[word]:
                             carried[number] += n
                 rows.append(sorted(carried.items()))
-            yield pd.DataFrame({"id": batch["id"], "terms": [[t for t, _ in r] for r in rows],
+            yield pd.DataFrame({**{c: batch[c] for c in kept}, "terms": [[t for t, _ in r] for r in rows],
                                 "counts": [[n for _, n in r] for r in rows]})
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {id_type}, terms array<int>, counts array<int>")
+    types = "".join(f"{c} {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.mapInPandas(run, types + "terms array<int>, counts array<int>")
 
 
 class NeighbourIndex:
@@ -150,7 +155,7 @@ class NeighbourIndex:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "toxic", *, learn_from: Column | None = None, max_labelled: int = 20_000,
                     max_terms: int = 512, min_chi_square: float = 20.0, neighbours: int = 15,
-                    prior_weight: float = 0.5) -> DataFrame:
+                    prior_weight: float = 0.5, keyed: bool = False) -> DataFrame:
     """Score every row of ``docs`` by its nearest labelled examples.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 toxic, 0 not; other values
@@ -160,7 +165,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     are used: this bounds the terms, the index and its broadcast.
 
     Returns one row per input row: ``id_col``, ``score`` (0 to 1) and
-    ``evidence``, the ids of the labelled documents that voted. A text without
+    ``evidence``, the ids of the labelled documents that voted; with ``keyed``
+    also ``text_key``, which tells rows of equal id apart. A text without
     any chosen term (null, empty or clean) gets the share of toxic documents
     among such labelled texts; without usable labels the score is 0.
     """
@@ -171,7 +177,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     labelled = labelled.groupBy(ids.alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     chosen = labelled.orderBy(F.xxhash64("id"), "id").limit(max_labelled).toPandas()
     sample = F.broadcast(docs.sparkSession.createDataFrame(chosen, labelled.schema))  # at most max_labelled rows
-    texts = docs.select(ids.alias("id"), F.col(text_col).alias("text"))
+    text, key = F.col(text_col), ["text_key"] * keyed
+    texts = docs.select(ids.alias("id"), text.alias("text"), *[text_key(text).alias(c) for c in key])
 
     terms = choose_terms(texts.join(sample, "id"), max_terms, min_chi_square) if len(chosen) else []
     vectors = stored(term_vectors(texts, terms), "toxicity-terms")
@@ -192,20 +199,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scored = [index.value.score(t, c) for t, c in zip(batch["terms"], batch["counts"], strict=True)]
-            yield pd.DataFrame({id_col: batch["id"], "score": [s for s, _ in scored],
+            yield pd.DataFrame({id_col: batch["id"], **{c: batch[c] for c in key}, "score": [s for s, _ in scored],
                                 "evidence": [e for _, e in scored]})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return vectors.mapInPandas(run, f"`{id_col}` {id_type}, score double, evidence array<{id_type}>")
+    return vectors.mapInPandas(run, f"`{id_col}` {id_type}, " + "text_key string, " * keyed
+                               + f"score double, evidence array<{id_type}>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                threshold: float = 0.5, **options) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more.
 
-    Rows with a null id are judged by their own text only if no toxic text has
-    a null id; otherwise all rows with a null id go.
+    Every row is judged by its own text, also where ids are null or shared.
     """
-    scores = toxicity_scores(docs, labels, id_col, text_col, **options)
-    toxic = scores.filter(F.col("score") >= threshold).select(F.col(id_col).alias("_toxic_id")).distinct()
-    return docs.join(toxic, docs[id_col].eqNullSafe(toxic["_toxic_id"]), "left_anti")
+    scores = toxicity_scores(docs, labels, id_col, text_col, keyed=True, **options)
+    toxic = scores.filter(F.col("score") >= threshold).select(F.col(id_col).alias("id"), "text_key").distinct()
+    return match_rows(docs, toxic, id_col, text_col, "left_anti").drop("text_key")
