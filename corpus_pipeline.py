@@ -14,7 +14,7 @@ from weblytics.llm.mixing import in_training_order, mix_sources, word_count
 from weblytics.llm.packing import pack_documents
 from weblytics.llm.pii import fit_pii_model, redact
 from weblytics.llm.reports import word_bpe_tokenizer
-from weblytics.llm.scratch import stored
+from weblytics.llm.scratch import stored, stored_place
 from weblytics.llm.simhash import drop_near_duplicates
 from weblytics.llm.toxicity import drop_toxic
 from weblytics.sources.tables import read_table
@@ -41,8 +41,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sequences of at most 4096 tokens, one row per piece of a document."""
-    return pack_documents(docs, word_bpe_tokenizer(), max_tokens=4096)
+    """Sequences of at most 4096 tokens in the training order of ``docs``, one row per piece of a document."""
+    return pack_documents(docs, word_bpe_tokenizer(), max_tokens=4096, place=stored_place())
 
 
 STAGES = [

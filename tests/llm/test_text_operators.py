@@ -198,6 +198,20 @@ def test_best_two_fit_fills_sequences_without_gaps():
     assert (offset[order][1:] == np.where(same, ends[:-1], 0)).all()
 
 
+def test_sequences_follow_the_stored_training_order(spark):
+    import corpus_pipeline
+    from weblytics.llm.scratch import stored
+    docs = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("doc_id"), F.col("id").alias("due"),
+                                    F.repeat(F.lit("word "), (F.col("id") % 900).cast("int")).alias("text"))
+    rows = corpus_pipeline.packed(spark, stored(docs.orderBy("due").drop("due"), "in-order"), "").collect()
+    due = {k * 7919 % 5000: k for k in range(5000)}
+    places = {}
+    for r in rows:
+        places.setdefault(r.sequence_id, []).append(due[r.doc_id])
+    stretches = [sorted({p // packing.STRETCH for p in places[s]}) for s in sorted(places)]
+    assert len(rows) == 5000 and stretches == sorted(stretches) and all(len(s) == 1 for s in stretches)
+
+
 def test_pieces_hold_the_tokenizers_own_ids(spark):
     from tokenizers import Tokenizer
     from weblytics.llm.reports import word_bpe_tokenizer

@@ -6,6 +6,9 @@ that the one unfinished sequence of each does not count. Within a pack, a
 sequence is filled greedily with the largest piece that fits. Then its smallest
 piece gives way to the two unpacked pieces that fill the gap most tightly, if
 any do so better.
+
+Documents with a place in training are dealt by ranges of it instead, and packed
+a short stretch at a time, so that the numbers of the sequences follow it.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from weblytics.llm.scratch import stored
 
 _MEMO_WORDS = 1_000_000
+STRETCH = 2000
 
 
 class WordTokenizer(dict):
@@ -70,33 +74,38 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", *,
-                 max_tokens: int = 4096, end_id: int = 1, keep_ids: bool = False) -> DataFrame:
+                 max_tokens: int = 4096, end_id: int = 1, keep_ids: bool = False,
+                 place: Column | None = None) -> DataFrame:
     """Tokenize ``docs`` and cut what is longer than ``max_tokens``.
 
     Returns per piece ``id_col``, ``piece`` (from 0), ``start``, ``length`` and
     ``ids_crc32`` of its ids as little-endian 32-bit numbers, with ``keep_ids``
-    also ``ids``. Each document ends with ``end_id``, so an empty or null text
+    also ``ids``, and with ``place`` its value for the document. Each document ends with ``end_id``, so an empty or null text
     is one piece of one token. Repeated rows are separate documents.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file of a few MB
+    placed = place is not None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(definition.value)
         for batch in batches:
-            rows = []
+            rows, pieces = [], []
             for doc, text in zip(batch["id"], batch["text"], strict=True):
                 ids = np.append(tokenizer.ids(text), np.array(end_id, "<u4"))
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):
                     part = ids[start:start + max_tokens]
                     row = (doc, piece, start, len(part), zlib.crc32(part.tobytes()))
                     rows.append((*row, part.astype(np.int64)) if keep_ids else row)
-            yield pd.DataFrame(rows, columns=names)
+                pieces.append(-(-len(ids) // max_tokens))
+            table = pd.DataFrame(rows, columns=names)
+            yield table.assign(place=np.repeat(batch["place"].to_numpy(), pieces)) if placed else table
 
     names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    places = [place.cast("string").alias("place")] if placed else []
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *places).mapInPandas(
         run, f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long"
-        + ", ids array<long>" * keep_ids)
+        + ", ids array<long>" * keep_ids + ", place string" * placed)
 
 
 class _Pool:
@@ -161,23 +170,42 @@ def best_two_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
+def pack_in_order(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``best_two_fit`` for each stretch of pieces, with sequences numbered by the mean place of their pieces."""
+    sequences, offsets, done = [], [], 0
+    for start in range(0, len(lengths), STRETCH):
+        sequence, offset = best_two_fit(lengths[start:start + STRETCH], size)
+        mean = np.bincount(sequence, np.arange(len(sequence))) / np.bincount(sequence)
+        number = np.empty(len(mean), np.int64)
+        number[np.argsort(mean, kind="stable")] = np.arange(len(mean))
+        sequences.append(number[sequence] + done)
+        offsets.append(offset)
+        done += len(mean)
+    return np.concatenate(sequences), np.concatenate(offsets)
+
+
 def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` in it.
 
-    ``pieces`` needs ``length``, from 1 to ``max_tokens``; all its columns stay.
+    ``pieces`` needs ``length``, from 1 to ``max_tokens``; all its columns stay
+    but ``place``. If it has that, sequences are numbered in its order.
     It is read twice, so pass a stored table. Sequences have no gaps and hold
     at most ``max_tokens`` tokens; an empty table gives an empty result.
     """
     tasks = max(1, -(-pieces.count() // pieces_per_task))
+    ordered = "place" in pieces.columns
+    fit = pack_in_order if ordered else best_two_fit
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [b for b in batches if len(b)]
         if rows:
             table = pd.concat(rows, ignore_index=True)
-            sequence, offset = best_two_fit(table["length"].to_numpy(), max_tokens)
-            yield table.assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
+            sequence, offset = fit(table["length"].to_numpy(), max_tokens)
+            yield table.drop(columns=["place"] * ordered).assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
 
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    schema = StructType([*(f for f in pieces.schema if f.name != "place"), StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    if ordered:
+        return pieces.repartitionByRange(tasks, "place", "piece").sortWithinPartitions("place", "piece").mapInPandas(run, schema)
     row = F.xxhash64(*pieces.columns)  # the same order in every run
     return pieces.repartition(tasks, row).sortWithinPartitions(row).mapInPandas(run, schema)
 

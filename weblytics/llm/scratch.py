@@ -7,7 +7,8 @@ stay in the folder; whoever owns ``spark.checkpoint.dir`` clears it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from weblytics.session import scratch_path
 from weblytics.sinks.tables import write_and_reload
@@ -25,6 +26,11 @@ def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return write_and_reload(spark, df, path), path
 
 
+def stored_place() -> Column:
+    """The place of a row in the sorted table that Spark wrote, as text that sorts alike; for tables read from files."""
+    return F.format_string("%s %020d", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+
+
 def drop_stored(df: DataFrame, path: str) -> None:
     """Delete a table written by ``stored_at`` that nothing reads any more."""
     jvm = df.sparkSession._jvm
