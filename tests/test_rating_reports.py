@@ -27,6 +27,7 @@ CASES = [
     ("unseen_candidates", sql.UNSEEN_CANDIDATES),
     ("user_cf_estimates", sql.USER_CF_ESTIMATES),
     ("user_cf_top_n", sql.USER_CF_TOP_N),
+    ("recommender_holdout_job", sql.RECOMMENDER_HOLDOUT_JOB),
 ]
 
 

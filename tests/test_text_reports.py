@@ -17,6 +17,7 @@ CASES = [
     ("top_words", sql.TOP_WORDS),
     ("word_count_per_document", sql.WORD_COUNT_PER_DOCUMENT),
     ("keyed_text_sink", sql.KEYED_TEXT_SINK),
+    ("document_keywords", sql.DOCUMENT_KEYWORDS),
 ]
 
 

@@ -107,6 +107,12 @@ def hour_bucket(ts: Column) -> Column:
     return F.translate(F.substring(ts.cast("string"), 1, 13), "- ", "")
 
 
+def wall_clock_seconds(ts: Column) -> Column:
+    """Seconds of a zone-free time since 1970, whatever the session's time zone."""
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+            + F.second(ts))
+
+
 def referer_domain(referer: str | Column) -> Column:
     """Referring site by plain text rules (not URL parsing).
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # The five ASCII characters that separate white-space tokens.
 WHITESPACE_CLASS = "[^ \\t\\n\\r\\f]+"
+LETTER_RUN = "[\\p{L}\\p{M}\\p{N}]+"
 
 
 def _col(c: str | Column) -> Column:
@@ -27,6 +28,11 @@ def whitespace_token_array(line: str | Column) -> Column:
     return F.regexp_extract_all(_col(line), F.lit(WHITESPACE_CLASS), 0)
 
 
+def unicode_word_array(line: str | Column) -> Column:
+    """Runs of Unicode letters, marks and numbers, each in lower case; punctuation separates words."""
+    return F.transform(F.regexp_extract_all(_col(line), F.lit(LETTER_RUN), 0), F.lower)
+
+
 def space_piece_array(line: str | Column) -> Column:
     """Array of single-space pieces with trailing empty pieces removed.
 

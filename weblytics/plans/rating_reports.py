@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblytics.operators import item_cf, user_cf
+from weblytics.operators import factors, holdout, item_cf, user_cf
 from weblytics.operators import ratings as rt
 from weblytics.session import scratch_path
 from weblytics.sinks.tables import write_and_reload
@@ -151,3 +151,32 @@ def user_cf_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_cf_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     prefs = _prefs(spark, tables_dir)
     return user_cf.user_cf_top_n(user_cf.user_cf_estimates(prefs, _neighbors(prefs), 2), 3)
+
+
+# Models and their evaluation -------------------------------------------------------
+
+def rating_factor_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Learn vectors of ten numbers for all users and movies and save them as parquet.
+
+    Returns the saved table: kind ('user' or 'movie'), id, factors. Later jobs
+    read it and score any pair with ``factors.predict``.
+    """
+    learned = factors.learn_factors(_prefs(spark, tables_dir), rank=10, penalty=0.1)
+    return write_and_reload(spark, learned, out_path or scratch_path(spark, "rating_factors"))
+
+
+def recommender_holdout_job(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Recommend from all but the last ``days`` of ratings and count what users rated in those days.
+
+    One row per method ('item_cf': 10 best movies, 'user_cf': up to 3), see
+    ``holdout.hit_rates``.
+    """
+    log = read_table(spark, tables_dir, "rating_log")
+    training, held_out = holdout.split_by_time(log.filter(F.col("pref").isNotNull()), "rated_at", days)
+    training = write_and_reload(spark, training, scratch_path(spark, "training_ratings"))
+    events, prefs = rt.rating_events(training), rt.latest_preferences(training)
+    pairs = write_and_reload(spark, holdout.new_pairs(rt.rating_events(held_out), events), scratch_path(spark, "test_pairs"))
+    scores = item_cf.item_cf_scores_for_users(events, pairs)
+    return holdout.hit_rates(pairs, {
+        "item_cf": item_cf.top_unrated(scores, events, 10),
+        "user_cf": user_cf.user_cf_top_n(user_cf.user_cf_estimates(prefs, _neighbors(prefs), 2), 3)})

@@ -130,3 +130,40 @@ SELECT user_id, item_id, pref FROM (
   SELECT user_id, item_id, pref,
          row_number() OVER (PARTITION BY user_id, item_id ORDER BY file_path DESC, line_no DESC) AS rn
   FROM scan) WHERE rn = 1"""
+
+RECOMMENDER_HOLDOUT_JOB = """
+WITH rated AS (SELECT DISTINCT * FROM rating_log WHERE pref IS NOT NULL),
+cut AS (SELECT max(rated_at) - INTERVAL 7 DAYS AS since FROM rated),
+R AS (
+  SELECT rating_id, user_id, movie_id AS item_id, pref, rated_at FROM rated WHERE rated_at < (SELECT since FROM cut)),
+T AS (
+  SELECT DISTINCT user_id, movie_id AS item_id FROM rated t
+  WHERE rated_at >= (SELECT since FROM cut) AND user_id IN (SELECT user_id FROM R)
+    AND NOT EXISTS (SELECT 1 FROM R WHERE R.user_id = t.user_id AND R.item_id = t.movie_id)),
+counts AS (SELECT user_id, item_id, count(*) AS c FROM R GROUP BY user_id, item_id),
+C AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.c * b.c) AS n
+  FROM counts a JOIN counts b USING (user_id) GROUP BY 1, 2),
+S AS (
+  SELECT r.user_id, c.item_b AS item_id, sum(r.pref * c.n) AS score
+  FROM R r JOIN C c ON r.item_id = c.item_a GROUP BY 1, 2),
+P AS (
+  SELECT user_id, item_id, pref FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating_id DESC) AS rn FROM R)
+  WHERE rn = 1),
+""" + USER_CF_CHAIN + """,
+made AS (
+  SELECT 'item_cf' AS method, user_id, item_id,
+         row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank
+  FROM S WHERE NOT EXISTS (SELECT 1 FROM R WHERE R.user_id = S.user_id AND R.item_id = S.item_id)
+  UNION ALL
+  SELECT 'user_cf', user_id, item_id,
+         row_number() OVER (PARTITION BY user_id ORDER BY round(estimate, 6) DESC, item_id) FROM EST),
+hits AS (
+  SELECT method, count(*) AS recommended, count(T.item_id) AS hits
+  FROM made LEFT JOIN T USING (user_id, item_id)
+  WHERE rank <= CASE method WHEN 'item_cf' THEN 10 ELSE 3 END AND user_id IN (SELECT user_id FROM T) GROUP BY method),
+tested AS (SELECT count(DISTINCT user_id) AS users, count(*) AS test_pairs FROM T)
+SELECT m.method, users, test_pairs, coalesce(recommended, 0) AS recommended, coalesce(hits, 0) AS hits,
+       hits / nullif(recommended, 0) AS precision, coalesce(hits, 0) / nullif(test_pairs, 0) AS recall
+FROM (VALUES ('item_cf'), ('user_cf')) m(method) LEFT JOIN hits USING (method), tested"""

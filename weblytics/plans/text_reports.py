@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblytics.operators import keywords
 from weblytics.operators import words as wd
 from weblytics.session import scratch_path
 from weblytics.sinks.text import keyed_lines, number_text, write_lines
@@ -60,3 +61,8 @@ def keyed_text_sink(spark: SparkSession, tables_dir: str, out_path: str | None =
     write_lines(keyed_lines(counts, F.col("word"), number_text(F.col("n"))), out_path,
                 mode="overwrite")
     return spark.read.text(out_path).select(F.col("value").alias("line"))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 words that set each document apart from the rest of the corpus."""
+    return keywords.document_keywords(keywords.unicode_words(_lines(spark, tables_dir), keep=["doc_path"]), "doc_path", 10)

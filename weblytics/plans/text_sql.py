@@ -35,3 +35,17 @@ SELECT doc_path, word, count(*) AS n FROM ws_tokens GROUP BY doc_path, word"""
 
 KEYED_TEXT_SINK = TOKENS + """
 SELECT word || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM ws_tokens GROUP BY word"""
+
+# DuckDB's lower() changes single characters, so final sigma and the dotted I are spelled out.
+DOCUMENT_KEYWORDS = r"""
+WITH words AS (
+  SELECT doc_path, unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{N}]+')) AS w FROM text_lines),
+lowered AS (
+  SELECT doc_path, lower(replace(regexp_replace(w, '([\p{L}\p{M}])Σ$', '\1ς'), 'İ', 'i̇')) AS word FROM words),
+counts AS (SELECT doc_path, word, count(*) AS n FROM lowered GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM counts GROUP BY word),
+weighted AS (
+  SELECT doc_path, word, n, round(n * ln((SELECT count(DISTINCT doc_path) FROM counts) / df), 6) AS weight
+  FROM counts JOIN df USING (word)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_path ORDER BY weight DESC, word) AS rank FROM weighted)
+SELECT doc_path, rank, word, n, weight FROM ranked WHERE rank <= 10"""

@@ -99,3 +99,16 @@ ORDER BY requests DESC, remote_addr LIMIT 20"""
 
 STATUS_COUNTS = PARSED_LOG + """
 SELECT status, count(*) AS lines FROM log WHERE status IS NOT NULL GROUP BY status"""
+
+VISIT_SESSION_JOB = PARSED_LOG + """,
+ordered AS (
+  SELECT *, row_number() OVER w AS place,
+    coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTES, true) AS starts
+  FROM bucketed WHERE valid AND event_time IS NOT NULL
+  WINDOW w AS (PARTITION BY remote_addr ORDER BY event_time, file_path, line_no)),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY remote_addr ORDER BY place) AS visit FROM ordered)
+SELECT remote_addr, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS requests,
+       arg_min(request, place) AS entry_request, arg_max(request, place) AS exit_request,
+       arg_min(referer_domain, place) AS referer_domain
+FROM numbered GROUP BY remote_addr, visit"""
