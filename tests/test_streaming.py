@@ -82,3 +82,19 @@ def test_preference_upserts_keep_the_latest(spark):
         streams.start_preference_upserts(spark, src, schema, table, ckpt, trigger=ONCE).awaitTermination()
     got = {(r["movie_id"]): (r["pref"], r["rating_id"]) for r in streams.read_preferences(spark, table).collect()}
     assert got == {10: (5.0, 5), 11: (4.0, 2)}
+
+
+def test_visits_join_when_late_lines_arrive(spark, tmp_path):
+    line = '{} - - [08/Mar/2026:{} +0000] "GET {} HTTP/1.1" 200 5 "-" "Agent x"'  # made up
+    arrivals = [[("1.1.1.1", "10:00:00", "/a"), ("1.1.1.1", "10:50:00", "/c"), ("2.2.2.2", "09:00:00", "/x")],
+                [("1.1.1.1", "10:25:00", "/b"), ("1.1.1.1", "12:00:00", "/d")], [("1.1.1.1", "09:59:00", "/first")]]
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    counts = []
+    for k, rows in enumerate(arrivals):
+        (tmp_path / "src" / f"web{k}").mkdir(parents=True)
+        (tmp_path / "src" / f"web{k}" / "a.log").write_text("\n".join(line.format(*r) for r in rows) + "\ncut off\n")
+        streams.start_visits(spark, src, table, ckpt, trigger=ONCE).awaitTermination()
+        counts.append(streams.read_visits(spark, table).count())
+    assert counts == [3, 3, 3]
+    got = {(r.remote_addr, r.entry_request, r.exit_request, r.requests) for r in streams.read_visits(spark, table).collect()}
+    assert got == {("1.1.1.1", "/first", "/c", 4), ("1.1.1.1", "/d", "/d", 1), ("2.2.2.2", "/x", "/x", 1)}

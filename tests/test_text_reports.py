@@ -18,6 +18,7 @@ CASES = [
     ("word_count_per_document", sql.WORD_COUNT_PER_DOCUMENT),
     ("keyed_text_sink", sql.KEYED_TEXT_SINK),
     ("document_keywords", sql.DOCUMENT_KEYWORDS),
+    ("title_search_job", sql.TITLE_SEARCH_JOB),
 ]
 
 

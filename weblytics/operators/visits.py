@@ -25,21 +25,33 @@ def client_visits(requests: DataFrame, order: list[str], gap_minutes: int = GAP_
     names the columns that order requests of the same second. Requests may come
     in any order and count as often as they occur.
     """
+    return visits_of_slots(slot_summaries(requests, order, gap_minutes), gap_minutes)
+
+
+def slot_summaries(requests: DataFrame, order: list[str], gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Requests summed up per client and slot: remote_addr, slot, n, first, last.
+
+    Summaries of parts of the requests can be added up with ``merged_slots``.
+    """
     slot = F.floor(wall_clock_seconds(F.col("event_time")) / (60 * gap_minutes))
-    place = F.struct("event_time", *order)
-    slots = (requests.filter(F.col("event_time").isNotNull())
-             .groupBy("remote_addr", slot.alias("slot")).agg(
-                 F.count(F.lit(1)).alias("n"),
-                 F.min(F.struct(place.alias("place"), "event_time", "request", "referer_domain")).alias("first"),
-                 F.max(F.struct(place.alias("place"), "event_time", "request")).alias("last")))
-    return _joined_slots(slots.select("remote_addr", "slot", "n", F.col("first.event_time").alias("start_time"),
-                                      F.col("last.event_time").alias("end_time"),
-                                      F.col("first.request").alias("entry_request"),
-                                      F.col("last.request").alias("exit_request"), "first.referer_domain"), gap_minutes)
-
-
-def _joined_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join neighbouring slots of a client unless the gap between them ends the visit."""
+    place = F.struct("event_time", *order).alias("place")
+    return (requests.filter(F.col("event_time").isNotNull())
+            .groupBy("remote_addr", slot.alias("slot")).agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.struct(place, "request", "referer_domain")).alias("first"),
+                F.max(F.struct(place, "request")).alias("last")))
+
+
+def merged_slots(summaries: DataFrame) -> DataFrame:
+    """One summary per client and slot from the summaries of several parts."""
+    return summaries.groupBy("remote_addr", "slot").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def visits_of_slots(slots: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """The visits that one summary per client and slot adds up to (see ``client_visits``)."""
+    slots = slots.select("remote_addr", "slot", "n", F.col("first.place.event_time").alias("start_time"),
+                         F.col("last.place.event_time").alias("end_time"), F.col("first.request").alias("entry_request"),
+                         F.col("last.request").alias("exit_request"), "first.referer_domain")
     in_time = Window.partitionBy("remote_addr").orderBy("slot")
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     starts = F.coalesce(F.col("start_time") > F.lag("end_time").over(in_time) + gap, F.lit(True))

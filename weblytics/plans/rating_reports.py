@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblytics.operators import factors, holdout, item_cf, user_cf
+from weblytics.operators import factors, holdout, item_cf, rated_sets, user_cf
 from weblytics.operators import ratings as rt
 from weblytics.session import scratch_path
 from weblytics.sinks.tables import write_and_reload
@@ -180,3 +180,15 @@ def recommender_holdout_job(spark: SparkSession, tables_dir: str, days: int = 7)
     return holdout.hit_rates(pairs, {
         "item_cf": item_cf.top_unrated(scores, events, 10),
         "user_cf": user_cf.user_cf_top_n(user_cf.user_cf_estimates(prefs, _neighbors(prefs), 2), 3)})
+
+
+# Common sets of movies ---------------------------------------------------------------
+
+def movie_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more movies that at least 5 users and 2% of all users have all rated."""
+    return rated_sets.movie_sets(_events(spark, tables_dir))
+
+
+def similar_rater_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of users whose sets of rated movies overlap by at least 0.4, to spot double accounts."""
+    return rated_sets.similar_raters(_events(spark, tables_dir))

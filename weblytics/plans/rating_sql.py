@@ -167,3 +167,14 @@ tested AS (SELECT count(DISTINCT user_id) AS users, count(*) AS test_pairs FROM
 SELECT m.method, users, test_pairs, coalesce(recommended, 0) AS recommended, coalesce(hits, 0) AS hits,
        hits / nullif(recommended, 0) AS precision, coalesce(hits, 0) / nullif(test_pairs, 0) AS recall
 FROM (VALUES ('item_cf'), ('user_cf')) m(method) LEFT JOIN hits USING (method), tested"""
+
+# The exact pairs; the search by signatures may miss a few.
+SIMILAR_RATER_CANDIDATES = """
+WITH rated AS (SELECT DISTINCT user_id, movie_id FROM rating_log WHERE pref IS NOT NULL),
+sizes AS (SELECT user_id, count(*) AS movies FROM rated GROUP BY user_id HAVING movies >= 5),
+pairs AS (
+  SELECT a.user_id, b.user_id AS other_id, count(*) AS n_common
+  FROM rated a JOIN rated b ON a.movie_id = b.movie_id AND a.user_id < b.user_id GROUP BY ALL)
+SELECT p.user_id, other_id, n_common, n_common / (u.movies + o.movies - n_common) AS jaccard
+FROM pairs p JOIN sizes u ON p.user_id = u.user_id JOIN sizes o ON other_id = o.user_id
+WHERE n_common / (u.movies + o.movies - n_common) >= 0.4"""

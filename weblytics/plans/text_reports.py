@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblytics.operators import keywords
+from weblytics.operators import keywords, search
 from weblytics.operators import words as wd
 from weblytics.session import scratch_path
 from weblytics.sinks.text import keyed_lines, number_text, write_lines
@@ -66,3 +66,20 @@ def keyed_text_sink(spark: SparkSession, tables_dir: str, out_path: str | None =
 def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 words that set each document apart from the rest of the corpus."""
     return keywords.document_keywords(keywords.unicode_words(_lines(spark, tables_dir), keep=["doc_path"]), "doc_path", 10)
+
+
+def word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words that belong together, such as names and set phrases."""
+    return keywords.word_pairs(_lines(spark, tables_dir))
+
+
+def title_search_job(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """Index the corpus and list the 10 documents that best match every movie title.
+
+    The index stays under ``index_path``; ``search.search`` reads it again without the corpus.
+    """
+    index_path = index_path or scratch_path(spark, "word_index")
+    search.write_index(keywords.unicode_words(_lines(spark, tables_dir), keep=["doc_path"]), "doc_path", index_path)
+    movies = read_table(spark, tables_dir, "movies").select("movie_id", "title")
+    return movies.join(search.search(spark, index_path, movies, "title"), "title").select(
+        "movie_id", "rank", F.col("doc").alias("doc_path"), "score")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblytics.operators import page_graph
 from weblytics.operators import weblog as wl
 from weblytics.session import scratch_path
 from weblytics.sinks.tables import write_and_reload
@@ -100,3 +101,22 @@ def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wl.status_counts(_log(spark, tables_dir))
 
+
+def _page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests with a readable time for any page of the site, stored once."""
+    pages = read_table(spark, tables_dir, "site_pages").select("path")
+    hits = wl.with_event_time(wl.allowlisted_requests(_valid(spark, tables_dir), pages))
+    hits = hits.select(*ID_COLS, "remote_addr", "request", "event_time").filter("event_time IS NOT NULL")
+    return write_and_reload(spark, hits, scratch_path(spark, "page_hits"))
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every page of the site by how visitors move between pages."""
+    links = page_graph.page_links(_page_hits(spark, tables_dir), ID_COLS)
+    return page_graph.page_importance(read_table(spark, tables_dir, "site_pages").select("path"),
+                                      write_and_reload(spark, links, scratch_path(spark, "page_links")))
+
+
+def visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page sequences that at least 5 clients and 5% of all clients follow."""
+    return page_graph.visit_paths(_page_hits(spark, tables_dir), ID_COLS)

@@ -112,3 +112,11 @@ SELECT remote_addr, min(event_time) AS start_time, max(event_time) AS end_time,
        arg_min(request, place) AS entry_request, arg_max(request, place) AS exit_request,
        arg_min(referer_domain, place) AS referer_domain
 FROM numbered GROUP BY remote_addr, visit"""
+
+# Links between neighbouring hits of a client: the graph that page importance is computed from.
+PAGE_LINKS = PARSED_LOG + """,
+moves AS (
+  SELECT request AS target, lag(request) OVER (
+    PARTITION BY remote_addr ORDER BY event_time, file_path, line_no) AS source
+  FROM timed WHERE valid AND event_time IS NOT NULL AND request IN (SELECT path FROM site_pages))
+SELECT source, target, count(*) AS n FROM moves WHERE source <> target GROUP BY ALL"""

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weblytics.operators import ratings as rt
+from weblytics.operators import visits
 from weblytics.operators import weblog as wl
 from weblytics.operators import words as wd
 from weblytics.operators.skew import salted_join
+from weblytics.sources.text_files import line_order_key
 from weblytics.streaming import changelog as cl
 
 USER_BUCKETS = 64
-PREFERENCE_SCHEMA = "user_id long, movie_id long, pref double, rated_at timestamp, rating_id long"
+PREFERENCE_SCHEMA = "user_id long, movie_id long, pref double, rated_at timestamp_ntz, rating_id long"
+_PLACE = "place struct<event_time: timestamp_ntz, line_order: struct<file: string, block: long, row: long>>"
+VISIT_SLOT_SCHEMA = (f"remote_addr string, slot long, n long, first struct<{_PLACE}, request: string, "
+                     f"referer_domain: string>, last struct<{_PLACE}, request: string>")
 EVENT_LOG_SCHEMA = "rating_id long, user_id long, item_id long, user_bucket long, batch_id long"
 
 
@@ -77,6 +82,33 @@ def read_hourly_page_views(spark: SparkSession, table: str) -> DataFrame:
                              ["hour_bucket", "request"])
 
 
+def start_visits(spark: SparkSession, src: str, table: str, checkpoint: str, trigger: dict | None = None,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep every client's visits current over log files arriving in ``src``.
+
+    Each batch stores what it adds to its clients' time slots. Visits are put
+    together from the slots when they are read, so a late line, however late,
+    extends or joins visits of its own time, and no state is kept for them.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.load(src).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
+                                    F.col("_metadata.file_block_start").alias("block"))
+
+    def slots(batch: DataFrame, _: int) -> DataFrame:
+        placed = batch.select("line", line_order_key("file_path", "block").alias("line_order"))
+        log = wl.valid_requests(wl.access_log_table(placed))
+        return visits.slot_summaries(wl.with_referer_domain(wl.with_event_time(log)), ["line_order"])
+
+    return _start(lines, "append", cl.batch_writer(table, slots), checkpoint, trigger, "visits")
+
+
+def read_visits(spark: SparkSession, table: str) -> DataFrame:
+    """All visits so far (see ``visits.client_visits``)."""
+    return visits.visits_of_slots(visits.merged_slots(cl.read_log(spark, table, VISIT_SLOT_SCHEMA)))
+
+
 # Words ---------------------------------------------------------------------------
 
 def start_word_count(spark: SparkSession, src: str, table: str, checkpoint: str,
