@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -76,6 +77,16 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({first(p) for p in prints})
 
 
+def test_extra_columns_of_any_name_pass_through_the_filters(spark):
+    names = ["text_key", "_id", "_key", "_own_key", "_named_key", "_NAMED_ID", "id", "toxic", "score"]
+    docs = spark.createDataFrame([(1, "a b c d", *names), (2, "a b c d", *names), (3, None, *names)],
+                                 "doc_id long, text string, " + ", ".join(f"`{c}` string" for c in names))
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    for left, kept in ((simhash.drop_near_duplicates(docs), [1, 3]), (toxicity.drop_toxic(docs, labels), [1, 2, 3])):
+        assert left.columns == docs.columns
+        assert sorted((r.doc_id, *r[2:]) for r in left.collect()) == [(k, *names) for k in kept]
+
+
 def test_texts_with_null_or_shared_ids_are_dropped_one_by_one(spark):
     draw = random.Random(9)
     texts = [" ".join(f"w{draw.randint(0, 999)}" for _ in range(60)) for _ in range(6)]  # made-up texts, far apart
@@ -146,15 +157,33 @@ def test_toxicity_learns_words_and_their_forms(spark):
     assert {r.score for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def _plain_cosines(weights, one, others):
+    """Cosines of the weighted log counts of one text with others, word by word."""
+    def vector(text):
+        counts = Counter(f for w in text.lower().split() for f in toxicity.word_features(w))
+        return {f: (1 + math.log(n)) * float(weights[f]) for f, n in counts.items()}
+
+    def product(a, b):
+        return sum(v * b.get(f, 0.0) for f, v in a.items())
+
+    query, rest = vector(one), [vector(t) for t in others]
+    return [product(query, v) / math.sqrt(product(query, query) * product(v, v)) for v in rest]
+
+
 def test_block_maxima_find_the_exact_nearest_examples():
-    draw = np.random.default_rng(0)
-    rows = [(sorted(draw.choice(40, 5, replace=False).tolist()), draw.integers(1, 4, 5).tolist()) for _ in range(700)]
-    index = toxicity.NeighbourIndex(np.linspace(1, 3, 40), rows, [0] * 700, list(range(700)), 0.0, 10, 0.5)
-    for terms, counts in rows[:50]:
-        query = np.zeros(40, np.float32)
-        query[terms] = index.weights(terms, counts)
-        cosines = query @ index.postings
-        assert np.allclose(np.sort(cosines)[::-1][:10], index.nearest(terms, counts)[1], atol=1e-6)
+    draw = random.Random(0)
+    text = lambda: " ".join(f"{draw.choice('abcdefgh')}{draw.randint(0, 99)}" for _ in range(draw.randint(1, 40)))
+    texts = sorted({text() for _ in range(1300)})
+    count_terms = toxicity.TermCounter()
+    examples = [toxicity.Example(k, k % 7 // 6, *count_terms(t)) for k, t in enumerate(texts)]
+    weights = toxicity.feature_weights(5000, np.arange(toxicity.FEATURES) % 900, examples)
+    index = toxicity.NeighbourIndex(weights, examples, 10, 0.5)
+    assert len(index.blocks) == 2
+    for query in [text() for _ in range(25)] + texts[:5]:
+        found, near = index.nearest(*count_terms(query))
+        plain = _plain_cosines(weights, query, texts)
+        assert np.allclose(near, sorted(plain, reverse=True)[:10], atol=1e-6)
+        assert np.allclose([plain[index.ids[e]] for e in found], near, atol=1e-6)
 
 
 def test_lattice_sums_all_segmentations():

@@ -214,4 +214,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
     kept = (_components(prints, max_bits, F.min(row).alias("first")).groupBy("component")
             .agg(F.min("first").alias("first")).select("first.id", "first.text_key"))
-    return match_rows(docs, kept, id_col, text_col, "left_semi").dropDuplicates([id_col, "text_key"]).drop("text_key")
+    return match_rows(docs, kept, id_col, text_col, "left_semi", once=True)
