@@ -83,8 +83,7 @@ def item_cf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_cf_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir)
-    scores = item_cf.item_cf_scores(events, item_cf.item_cooccurrence(events))
-    return item_cf.top_unrated(scores, events, 10)
+    return item_cf.item_cf_top_n(events, item_cf.item_cooccurrence(events), 10)
 
 
 def item_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,9 +175,9 @@ def recommender_holdout_job(spark: SparkSession, tables_dir: str, days: int = 7)
     training = write_and_reload(spark, training, scratch_path(spark, "training_ratings"))
     events, prefs = rt.rating_events(training), rt.latest_preferences(training)
     pairs = write_and_reload(spark, holdout.new_pairs(rt.rating_events(held_out), events), scratch_path(spark, "test_pairs"))
-    scores = item_cf.item_cf_scores_for_users(events, pairs)
+    tested = events.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
     return holdout.hit_rates(pairs, {
-        "item_cf": item_cf.top_unrated(scores, events, 10),
+        "item_cf": item_cf.item_cf_top_n(tested, item_cf.item_cooccurrence(events), 10),
         "user_cf": user_cf.user_cf_top_n(user_cf.user_cf_estimates(prefs, _neighbors(prefs), 2), 3)})
 
 
