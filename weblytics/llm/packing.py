@@ -95,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
                 for piece, start in enumerate(range(0, len(ids), max_tokens)):
                     part = ids[start:start + max_tokens]
                     row = (doc, piece, start, len(part), zlib.crc32(part.tobytes()))
-                    rows.append((*row, part.astype(np.int64)) if keep_ids else row)
+                    rows.append((*row, part.astype(np.int32)) if keep_ids else row)
                 pieces.append(-(-len(ids) // max_tokens))
             table = pd.DataFrame(rows, columns=names)
             yield table.assign(place=np.repeat(batch["place"].to_numpy(), pieces)) if placed else table
@@ -105,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     places = [place.cast("string").alias("place")] if placed else []
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *places).mapInPandas(
         run, f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long"
-        + ", ids array<long>" * keep_ids + ", place string" * placed)
+        + ", ids array<int>" * keep_ids + ", place string" * placed)
 
 
 class _Pool:
@@ -210,7 +210,11 @@ def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50
     return pieces.repartition(tasks, row).sortWithinPartitions(row).mapInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, *, max_tokens: int = 4096, **options) -> DataFrame:
-    """Tokenize and pack ``docs``: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``."""
+def pack_documents(docs: DataFrame, tokenizer_json: str, *, max_tokens: int = 4096, pieces_per_task: int = 50_000,
+                   **options) -> DataFrame:
+    """Tokenize and pack ``docs``: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``.
+
+    A task holds ``pieces_per_task`` pieces at once; lower it with ``keep_ids``.
+    """
     pieces = stored(token_pieces(docs, tokenizer_json, max_tokens=max_tokens, **options), "token-pieces")
-    return pack(pieces, max_tokens=max_tokens)
+    return pack(pieces, max_tokens=max_tokens, pieces_per_task=pieces_per_task)

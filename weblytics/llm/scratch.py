@@ -28,7 +28,8 @@ def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
 
 def stored_place() -> Column:
     """The place of a row in the sorted table that Spark wrote, as text that sorts alike; for tables read from files."""
-    return F.format_string("%s %020d", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return F.format_string("%012d %020d", part, F.col("_metadata.row_index"))
 
 
 def drop_stored(df: DataFrame, path: str) -> None:
