@@ -9,6 +9,7 @@ as the next stage's ``docs``. All stages but the last return the columns of the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblytics.llm.mixing import in_training_order, mix_sources, word_count
 from weblytics.llm.packing import pack_documents
@@ -37,12 +38,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in training order, as often as the mix of sources takes them."""
-    return in_training_order(mix_sources(docs, word_count(), [1.0, 2.0, 3.0])).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count().alias("size"))
+    return in_training_order(mix_sources(whole, F.col("size"), [1.0, 2.0, 3.0])).select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sequences of at most 4096 tokens in the training order of ``docs``, one row per piece of a document."""
-    return pack_documents(docs, word_bpe_tokenizer(), max_tokens=4096, place=stored_place())
+    """Sequences of at most 4096 tokens in the training order of ``docs``, one row with its ids per piece of a document."""
+    return pack_documents(docs, word_bpe_tokenizer(), max_tokens=4096, place=stored_place(), keep_ids=True,
+                          pieces_per_task=10_000)
 
 
 STAGES = [
