@@ -98,7 +98,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
                     rows.append((*row, part.astype(np.int32)) if keep_ids else row)
                 pieces.append(-(-len(ids) // max_tokens))
             table = pd.DataFrame(rows, columns=names)
-            yield table.assign(place=np.repeat(batch["place"].to_numpy(), pieces)) if placed else table
+            if placed:
+                table["place"] = np.repeat(batch["place"].to_numpy(), pieces)
+            del rows
+            yield from (table.iloc[k:k + STRETCH] for k in range(0, len(table), STRETCH))
 
     names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -184,6 +187,21 @@ def pack_in_order(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(sequences), np.concatenate(offsets)
 
 
+def _tables(batches: Iterator[pd.DataFrame], rows: int | None) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in tables of ``rows`` rows, the last one shorter; in one table if None."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        waiting.append(batch)
+        if rows and sum(map(len, waiting)) >= rows:
+            table = pd.concat(waiting, ignore_index=True)
+            whole = len(table) // rows * rows
+            yield from (table.iloc[k:k + rows] for k in range(0, whole, rows))
+            waiting = [table.iloc[whole:]]
+    table = pd.concat(waiting, ignore_index=True) if waiting else ()
+    if len(table):
+        yield table
+
+
 def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` in it.
 
@@ -197,11 +215,11 @@ def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50
     fit = pack_in_order if ordered else best_two_fit
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [b for b in batches if len(b)]
-        if rows:
-            table = pd.concat(rows, ignore_index=True)
+        first = TaskContext.get().partitionId() << 32
+        for table in _tables(batches, STRETCH if ordered else None):
             sequence, offset = fit(table["length"].to_numpy(), max_tokens)
-            yield table.drop(columns=["place"] * ordered).assign(sequence_id=sequence + (TaskContext.get().partitionId() << 32), offset=offset)
+            yield table.drop(columns=["place"] * ordered).assign(sequence_id=sequence + first, offset=offset)
+            first += int(sequence.max()) + 1
 
     schema = StructType([*(f for f in pieces.schema if f.name != "place"), StructField("sequence_id", LongType()), StructField("offset", LongType())])
     if ordered:
@@ -210,11 +228,7 @@ def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50
     return pieces.repartition(tasks, row).sortWithinPartitions(row).mapInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, *, max_tokens: int = 4096, pieces_per_task: int = 50_000,
-                   **options) -> DataFrame:
-    """Tokenize and pack ``docs``: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``.
-
-    A task holds ``pieces_per_task`` pieces at once; lower it with ``keep_ids``.
-    """
+def pack_documents(docs: DataFrame, tokenizer_json: str, *, max_tokens: int = 4096, **options) -> DataFrame:
+    """Tokenize and pack ``docs``: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``."""
     pieces = stored(token_pieces(docs, tokenizer_json, max_tokens=max_tokens, **options), "token-pieces")
-    return pack(pieces, max_tokens=max_tokens, pieces_per_task=pieces_per_task)
+    return pack(pieces, max_tokens=max_tokens)

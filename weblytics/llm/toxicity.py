@@ -34,7 +34,7 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>*_-"
 FEATURES = 1 << 20
 BLOCK = 1024
 FREQUENT = 0.04  # share of the examples from which on a feature's weights are stored for all of them
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 150_000  # some 40 MB for each Python worker
 
 
 class TermCounter:
