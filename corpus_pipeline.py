@@ -44,8 +44,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sequences of at most 4096 tokens in the training order of ``docs``, one row with its ids per piece of a document."""
-    return pack_documents(docs, word_bpe_tokenizer(), max_tokens=4096, place=stored_place(), keep_ids=True,
-                          pieces_per_task=10_000)
+    return pack_documents(docs, word_bpe_tokenizer(), max_tokens=4096, place=stored_place(), keep_ids=True)
 
 
 STAGES = [
