@@ -1,14 +1,14 @@
 """The main text of web pages: boosted trees over the nodes of the page.
 
-The trees give every element and run of text a probability of holding main
-text. Decoding picks the most probable labelling of the whole tree in which
+The trees give every block and run of text a probability of holding main text. Decoding picks the most probable labelling of the whole tree in which
 nothing is kept inside a dropped element, so an article cannot survive in a
 menu, and a notice inside an article can go alone.
 
-Pages do not come with answers. The model learns from pages whose article is
-marked up as such, shown in many layouts: the article and pieces of other texts
-are put into the elements that sites use for content, menus, headers, footers,
-side bars, notices, adverts and reader comments.
+Pages do not come with answers. The model learns from articles shown in many
+layouts: an article and pieces of other texts are put into the elements that
+sites use for content, menus, headers, footers, side bars, notices, adverts,
+forms and reader comments. Where no page marks its article up as such, the
+longer texts of the pages take its place.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import random
 import re
 from collections.abc import Iterator
 from html import escape
+from itertools import cycle, islice
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from weblytics.llm.boosting import BoostedTrees, fit_boosted_trees
 from weblytics.llm.dom import Node, features, joined_text, parse_page, spoken_nodes
 
-_ARTICLE = re.compile(r"<article[^>]*>(.*?)</article>", re.DOTALL | re.IGNORECASE)
+_ARTICLE = re.compile(r"<article[^>]*>(.*?)(?:</article>|\Z)", re.DOTALL | re.IGNORECASE)
 CONTENT = ["<article {}>", "<main {}>", '<div class="content" {}>', '<div id="main-content" {}>',
            '<div class="post entry-content" {}>', '<section class="story" {}>', '<div role="main" {}>', "<div {}>",
            '<div class="article-body text" {}>']
@@ -34,7 +35,9 @@ SHORT = ["<header {}>", '<div id="header" {}>', "<footer {}>", '<div class="foot
          '<div class="advert sponsored" {}>', '<div class="cookie-notice" {}>', '<div class="banner notice" {}>',
          '<p class="copyright" {}>', '<div class="promo" {}>', '<div class="share social" {}>', "<aside {}>"]
 LONG = ["<aside {}>", '<div class="sidebar" {}>', '<section class="comments" {}>', '<div id="comments" {}>',
+        '<article class="comment reply" {}>',
         '<div class="related widget" {}>', '<ol class="comment-list" {}>', '<div class="newsletter" {}>']
+FORM = ["<form {}>", '<form class="search" {}>', '<form id="newsletter" {}>', '<form class="comment-form" {}>']
 MENU = ["<nav {}>", '<div class="menu" {}>', '<div id="navigation" {}>', '<div class="breadcrumb nav" {}>']
 
 
@@ -56,8 +59,11 @@ def _layouts(articles: list[str], draw: random.Random) -> Iterator[str]:
         if kind < 0.3:
             items = "".join(f'<li><a href="#">{prose(1, 3)}</a></li>' for _ in range(draw.randint(2, 9)))
             return _closed(draw.choice(MENU), "other", f"<ul>{items}</ul>")
-        if kind < 0.7:
+        if kind < 0.6:
             return _closed(draw.choice(SHORT), "other", prose(2, 25))
+        if kind < 0.7:
+            return _closed(draw.choice(FORM), "other", draw.choice(["{}", "<p>{}</p>", "<div>{}</div><p>{}</p>"]).format(
+                prose(1, 30), prose(1, 30)))
         items = "".join(draw.choice(["<p>{}</p>", '<div class="comment"><p>{}</p></div>', "<li>{}</li>"]).format(
             prose(5, 80)) for _ in range(draw.randint(1, 6)))
         return _closed(draw.choice(LONG), "other", items)
@@ -82,6 +88,8 @@ def _layouts(articles: list[str], draw: random.Random) -> Iterator[str]:
                         *(other() for _ in range(draw.randint(0, 4)))])
         if draw.random() < 0.4:
             page = f'<div class="{draw.choice(["page", "wrapper", "container", ""])}">{page}</div>'
+        if draw.random() < 0.15:  # some servers put every page into one form
+            page = f'<form action="#">{page}</form>'
         yield f"<html><body>{page}</body></html>"
 
 
@@ -99,12 +107,26 @@ def _answers(nodes: list[Node]) -> list[bool]:
     return [id(n) in holds for n in nodes]
 
 
-def fit_page_model(pages: DataFrame, html_col: str = "html", *, max_pages: int = 600, seed: int = 3) -> BoostedTrees | None:
-    """Learn from the first ``max_pages`` pages with an article element; None if there is none."""
-    marked = pages.filter(F.col(html_col).contains("<article") & (F.length(html_col) < 50_000))
-    articles = [m[1] for r in marked.select(html_col).head(max_pages) if (m := _ARTICLE.search(r[0]))]
+def _long_texts(html: str) -> str:
+    """The longer half of a page's text as paragraphs: what stands in for an article that is not marked up."""
+    runs = [n for n in spoken_nodes(parse_page(html)) if n.tag == "#text"]
+    least = sum(n.chars ** 2 for n in runs) / max(1, sum(n.chars for n in runs)) / 2
+    return "".join(f"<p>{escape(n.text)}</p>" for n in runs if n.chars >= least)
+
+
+def fit_page_model(pages: DataFrame, html_col: str = "html", *, max_pages: int = 600, max_chars: int = 50_000,
+                   seed: int = 3) -> BoostedTrees | None:
+    """Learn from the first ``max_chars`` characters of the first ``max_pages`` pages with an article element.
+
+    If there are none, the first pages of any kind serve. Returns None if these hold no text.
+    """
+    start = F.substring(html_col, 1, max_chars)
+    articles = [m[1] for r in pages.select(start).filter(start.rlike("(?i)<article")).head(max_pages)
+                if (m := _ARTICLE.search(r[0])) and m[1].strip()]
+    if not articles:
+        articles = [t for r in pages.select(start).filter(F.length(html_col) > 0).head(max_pages) if (t := _long_texts(r[0]))]
     rows, answers = [], []
-    for page in _layouts(articles, random.Random(seed)):
+    for page in _layouts(list(islice(cycle(articles), max_pages)), random.Random(seed)):
         nodes = spoken_nodes(parse_page(page))
         rows += features(nodes)
         answers += _answers(nodes)
@@ -132,14 +154,13 @@ def _decode(nodes: list[Node], margins: np.ndarray) -> set[int]:
 
 def main_texts(html: list[str | None], model: BoostedTrees | None) -> list[str]:
     """The main text of each page; empty for null html and pages without any. Without a model all prose is kept."""
-    roots = [parse_page(h) for h in html]
-    nodes = [spoken_nodes(r) for r in roots]
+    nodes = [spoken_nodes(parse_page(h)) for h in html]
     if model is None:
-        return [joined_text(r, {id(n) for n in own}) for r, own in zip(roots, nodes, strict=True)]
+        return [joined_text(own, set(map(id, own))) for own in nodes]
     rows = [f for own in nodes for f in features(own)]
     margins = model.margin(np.array(rows, np.float64)) if rows else np.zeros(0)
     cuts = np.cumsum([len(own) for own in nodes])[:-1]
-    return [joined_text(r, _decode(own, m)) for r, own, m in zip(roots, nodes, np.split(margins, cuts), strict=True)]
+    return [joined_text(own, _decode(own, m)) for own, m in zip(nodes, np.split(margins, cuts), strict=True)]
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None, html_col: str = "html",
