@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -140,6 +141,38 @@ def test_numbers_side_by_side_are_told_apart(spark):
     assert len(redacted) == docs.count() and redacted[-2].text is None and redacted[-1].text == ""
 
 
+@pytest.fixture(scope="module")
+def pii_model(spark):
+    # Invented sentences with phone numbers reserved for fiction.
+    rows = [(k, f"The river house at noon, call +1 (2{k:02d}) 555-01{k:02d} about stones and evening light") for k in range(60)]
+    return pii.fit_pii_model(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+@pytest.mark.parametrize("before, written, kind", [  # made-up contact data
+    ("tel. ", "555-010-0199", "phone"), ("or ", "(269) 555-0100", "phone"), ("phone ", "2695550100", "phone"),
+    ("ring ", "0269 555 0100", "phone"), ("mail ", "ann.lee [at] example [dot] org", "email"),
+    ("write to ", "bob7 at example dot com", "email"), ("", "ann(at)example.org", "email"),
+    ("card ", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "card")])
+def test_other_ways_of_writing_are_found(pii_model, before, written, kind):
+    text = f"{before}{written}, she said"
+    fixed, added = pii.find_spans(text, pii_model)
+    assert [*fixed, *added] == [(kind, len(before), len(before) + len(written))]
+
+
+@pytest.mark.parametrize("text", [
+    "on 2026-03-02 10:15 and 02.03.2026", "look at example.com today", "they met at noon dot", "1 000 000 people of 7 500 000",
+    "id 7f2695550100ab", "10 22 31 45 57 63 71 88 94", "ISBN 978-3-16-148410-1", "we ate at home. Then", "", None])
+def test_plain_numbers_and_phrases_stay(pii_model, text):
+    assert pii.find_spans(text, pii_model) == ([], [])
+
+
+def test_long_tables_of_numbers_take_seconds(pii_model):
+    text = " ".join(f"{k * 37 % 100:02d}" for k in range(330_000))  # 1 MB
+    start = time.perf_counter()
+    pii.find_spans(text, pii_model)
+    assert time.perf_counter() - start < 60  # comparing all proposals with each other takes hours
+
+
 def test_toxicity_learns_words_and_their_forms(spark):
     draw = random.Random(3)
     plain = [f"word{k}" for k in range(300)]

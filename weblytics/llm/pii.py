@@ -2,15 +2,19 @@
 
 Fixed patterns with their checks (address parts up to 255, Luhn, digit counts)
 find the plain cases. They miss numbers that stand side by side, because a
-greedy pattern runs from one into the next: "+1 (269) 555-0000 4111 ...". For
-these, generators propose every window of digit groups that could be a number,
-overlapping each other; boosted trees weigh format and surroundings of each
-proposal, and a threshold per kind, calibrated for precision on held-back
-examples, decides. Spans of the fixed patterns always stay.
+greedy pattern runs from one into the next: "+1 (269) 555-0000 4111 ...". They
+also miss phone numbers without a country code and emails that are written out
+("ann [at] example dot org"). For these, generators propose every span that
+could be one, overlapping each other; boosted trees weigh format and
+surroundings of each proposal, and a threshold per kind, calibrated for
+precision on held-back examples, decides. Spans of the fixed patterns always
+stay.
 
 The trees learn from the texts themselves: numbers that the patterns find
 alone in their surroundings are known answers, and setting some of them side by
-side gives the hard cases with their answers.
+side gives the hard cases with their answers. National phone numbers, written
+emails, and the dates, amounts and phrases that look like them are made up
+between words of the texts.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,9 +43,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
-_SEPARATORS = re.compile(r"[^0-9]+")
-_MAX_GROUPS = 8
-_CONTEXT = re.compile(r"phone|tel|call|fax|mobile|card|visa|pay|ip|host|server", re.IGNORECASE)
+_PHONE_WORD = re.compile(r"\b(?:tele?|phone|telephone|telefon|call|fax|mobile|cell|handy|ring)\b", re.IGNORECASE)
+_OTHER_WORD = re.compile(r"card|visa|pay|ip|host|server", re.IGNORECASE)
+_MAIL_WORD = re.compile(r"mail|contact|write|reach", re.IGNORECASE)
+_WRITTEN_AT = re.compile(r" ?[\[({] ?(?:at|@) ?[\])}] ?| at | @ ", re.IGNORECASE)
+_WRITTEN_DOT = r"(?: ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot |\.)"
+_WRITTEN_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:{_WRITTEN_DOT}[A-Za-z0-9-]+)+", re.IGNORECASE)
+_DOTS = re.compile(_WRITTEN_DOT, re.IGNORECASE)
+_MAX_GAP = 3  # characters between two digit groups of one number
+_CONTEXT_CHARS = 24
+_SCORED_AT_ONCE = 20_000
+_WORD = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]{2,12}(?![A-Za-z0-9])")
 _BEFORE, _SNIPPET = 24, 160
 
 
@@ -86,38 +99,74 @@ def _run_spans(run: str, offset: int) -> list[Span]:
             for m in pattern.finditer(run) if _valid(kind, m[0])]
 
 
-def _proposals(run: str, offset: int) -> Iterator[Span]:
-    """Windows of digit groups of a run that satisfy the checks of a kind."""
-    groups = [m.span() for m in _DIGITS.finditer(run)]
+def _number_proposals(text: str, run: re.Match) -> Iterator[tuple[Span, list[float]]]:
+    """Windows of digit groups of a run that satisfy the checks of a kind, with their features.
+
+    A window has at most 19 digits, so their number grows with the run only.
+    """
+    first, last = run.span()
+    groups = [m.span() for m in _DIGITS.finditer(text, first, last)]
+    total = list(accumulate((e - s for s, e in groups), initial=0))
+    gaps = [text[e:s] for (_, e), (s, _) in pairwise(groups)]
+    pluses = text.find("+", first, last), text.rfind("+", first, last)
     for i, (start, _) in enumerate(groups):
-        plus = start > 0 and run[start - 1] == "+"
-        for _, end in groups[i:i + _MAX_GROUPS]:
-            window = run[start:end]
-            digits = _digit_count(window)
-            if digits > 19:
+        plus = start > first and text[start - 1] == "+"
+        bracket = start > 0 and text[start - 1] == "("
+        before = text[max(0, start - _CONTEXT_CHARS):start]
+        phone_word, other_word = bool(_PHONE_WORD.search(before)), bool(_OTHER_WORD.search(before))
+        apart = not text[start - bracket - 1:start - bracket].isalnum()
+        for j in range(i, len(groups)):
+            digits = total[j + 1] - total[i]
+            if digits > 19 or j > i and (len(gaps[j - 1]) > _MAX_GAP or "+" in gaps[j - 1]):
                 break
-            between = set(_SEPARATORS.findall(window))
-            if plus and 9 <= digits <= 15 and "+" not in window:
-                yield "phone", start - 1 + offset, end + offset
-            if between <= {" ", "-"} and digits >= 13 and _luhn(window):
-                yield "card", start + offset, end + offset
-            if between == {"."} and window.count(".") == 3 and _valid_ip(window):
-                yield "ip", start + offset, end + offset
-
-
-def _features(text: str, run: tuple[int, int], span: Span) -> list[float]:
-    """Format of a proposal, what stands next to it and what of its run it leaves over."""
-    kind, start, end = span
-    groups = [len(g) for g in _DIGITS.findall(text, start, end)]
-    separators = _SEPARATORS.findall(text, start + (kind == "phone"), end)
-    before, after = text[run[0]:start], text[end:run[1]]
-    next_group = _DIGITS.search(after)
-    return [KINDS.index(kind), sum(groups), len(groups), groups[0], groups[-1], max(groups), min(groups),
-            len(set(separators)), float("(" in text[start:end]), float(text[start] == "+"),
-            int(text[start + (kind == "phone")]), _digit_count(before), _digit_count(after),
-            float(before[-1:] in ("", " ")), float(after[:1] in ("", " ")), float(after[:1] in (".", "-", "(")),
-            len(next_group[0]) if next_group else 0, float("+" in after), float("+" in before),
-            float(bool(_CONTEXT.search(text, max(0, start - 24), start)))]
+            if digits < 4:
+                continue
+            end, between = groups[j][1], gaps[i:j]
+            kinds = []
+            if plus:
+                if 9 <= digits <= 15:
+                    kinds.append(("phone", start - 1))
+            elif 7 <= digits <= 12 and apart and not text[end:end + 1].isalnum() and (
+                    phone_word or j > i and (bracket or text[start] == "0"
+                                             or [e - s for s, e in groups[i:j + 1]] in ([3, 3, 4], [3, 4]))):
+                kinds.append(("phone", start - (bracket and ")" in "".join(between))))
+            if digits >= 13 and all(g in (" ", "-") for g in between) and _luhn(text[start:end]):
+                kinds.append(("card", start))
+            if between == [".", ".", "."] and _valid_ip(text[start:end]):
+                kinds.append(("ip", start))
+            for kind, begin in kinds:
+                sizes = [e - s for s, e in groups[i:j + 1]]
+                left, right = text[max(first, begin - 1):begin], text[end:min(last, end + 1)]
+                yield (kind, begin, end), [
+                    KINDS.index(kind), digits, len(sizes), sizes[0], sizes[-1], max(sizes), min(sizes), len(set(between)),
+                    float(text[begin] == "(" or any("(" in g for g in between)), float(plus), int(text[start]),
+                    total[i], total[-1] - total[j + 1], float(left in ("", " ")), float(right in ("", " ")),
+                    float(right in (".", "-", "(")), groups[j + 1][1] - groups[j + 1][0] if j + 1 < len(groups) else 0,
+                    groups[i - 1][1] - groups[i - 1][0] if i else 0, float(pluses[1] >= end),
+                    float(0 <= pluses[0] < begin), float(phone_word), float(other_word), 0.0, 0.0, 0.0]
+
+
+def _email_proposals(text: str) -> Iterator[tuple[Span, list[float]]]:
+    """Emails with a written-out or spaced @, with their features."""
+    for sign in _WRITTEN_AT.finditer(text):
+        start = sign.start()
+        while start > 0 and text[start - 1] in _LOCAL:
+            start -= 1
+        domain = _WRITTEN_DOMAIN.match(text, sign.end())
+        if start == sign.start() or not domain:
+            continue
+        dots = _DOTS.findall(domain[0])
+        local, ending = text[start:sign.start()], _DOTS.split(domain[0])[-1]
+        yield ("email", start, domain.end()), [
+            KINDS.index("email"), len(local), len(dots), len(ending), *(0.0,) * 18,
+            float(sign[0].strip().lower() != "at") + float(any(d != "." for d in dots)) * 2,
+            float(not local.isalpha()), float(bool(_MAIL_WORD.search(text, max(0, start - _CONTEXT_CHARS), start)))]
+
+
+def _proposals(text: str) -> Iterator[tuple[Span, list[float]]]:
+    yield from _email_proposals(text)
+    for run in _RUN.finditer(text):
+        yield from _number_proposals(text, run)
 
 
 @dataclass
@@ -127,14 +176,22 @@ class PiiModel:
     trees: BoostedTrees
     thresholds: dict[str, float]
 
-    def choose(self, text: str, run: tuple[int, int], proposals: list[Span], taken: list[Span]) -> list[Span]:
-        """The most probable proposals above their thresholds that overlap neither each other nor ``taken``."""
-        scores = self.trees.probability(np.array([_features(text, run, p) for p in proposals], np.float64))
-        chosen: list[Span] = []
-        for score, span in sorted(zip(scores.tolist(), proposals, strict=True), key=lambda x: (-x[0], x[1])):
-            free = all(span[2] <= s or e <= span[1] for _, s, e in [*taken, *chosen])
-            if free and score >= self.thresholds[span[0]]:
-                chosen.append(span)
+    def choose(self, text: str, fixed: list[Span]) -> list[Span]:
+        """The most probable proposals above their thresholds that overlap neither each other nor ``fixed``."""
+        taken = bytearray(len(text))
+        for _, start, end in fixed:
+            taken[start:end] = b"x" * (end - start)
+        good: list[tuple[float, Span]] = []
+        proposals = (p for p in _proposals(text) if taken.find(b"x", p[0][1], p[0][2]) < 0)
+        while some := list(islice(proposals, _SCORED_AT_ONCE)):
+            scores = self.trees.probability(np.array([f for _, f in some], np.float64)).tolist()
+            good += [(-score, span) for score, (span, _) in zip(scores, some, strict=True)
+                     if score >= self.thresholds[span[0]]]
+        chosen = []
+        for _, (kind, start, end) in sorted(good):
+            if taken.find(b"x", start, end) < 0:
+                taken[start:end] = b"x" * (end - start)
+                chosen.append((kind, start, end))
         return chosen
 
 
@@ -144,28 +201,50 @@ def find_spans(text: str | None, model: PiiModel | None = None) -> tuple[list[Sp
     Offsets count code points, the end is exclusive. Null and empty texts hold nothing.
     """
     text = text or ""
-    fixed, added = list(_emails(text)), []
-    for run in _RUN.finditer(text):
-        own = _run_spans(run[0], run.start())
-        fixed += own
-        if model:
-            proposals = [p for p in _proposals(run[0], run.start())
-                         if all(p[2] <= s or e <= p[1] for _, s, e in own)]
-            if proposals:
-                added += model.choose(text, run.span(), proposals, own)
+    fixed = [*_emails(text), *(s for run in _RUN.finditer(text) for s in _run_spans(run[0], run.start()))]
     order = lambda s: (KINDS.index(s[0]), s[1])
-    return sorted(fixed, key=order), sorted(added, key=order)
-
-
-def _lessons(snippets: list[str], seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Features and answers of proposals in known surroundings, and with known numbers side by side."""
+    return sorted(fixed, key=order), sorted(model.choose(text, fixed) if model else [], key=order)
+
+
+def _made_up(draw: random.Random, words: list[str]) -> tuple[str, str, str]:
+    """A word before it, a made-up number or phrase, and the kind of personal data it is, or an empty text."""
+    number = lambda *sizes: [str(draw.randrange(10 ** (n - 1), 10 ** n)) for n in sizes]
+    word = lambda: draw.choice(words)
+    form = draw.randrange(10)
+    if form < 3:
+        a, b, c = number(3, 3, 4)
+        bare = draw.random() < 0.2
+        written = a + b + c if bare else draw.choice([
+            f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"0{a} {b}{c}", f"0{a} {b} {c}", f"(0{a}) {b}{c}",
+            f"0{a[0]} {a[1:]} {b[:2]} {c[:2]} {c[2:]}"])
+        return (draw.choice(["tel.", "phone", "call", "Tel:", "fax", "mobile:"]) if bare or draw.random() < 0.5 else word(),
+                written, "phone")
+    if form < 6:
+        year, month, day = draw.randint(1900, 2100), draw.randint(1, 12), draw.randint(1, 28)
+        return word(), draw.choice([
+            f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month:02}-{day:02}-{year}", f"{day:02} {month:02} {year}",
+            " ".join(number(*[draw.choice((1, 2, 3, 4))] * draw.randint(3, 12))),
+            " ".join(f"{draw.randrange(100):02}" for _ in range(draw.randint(4, 20))), " ".join(number(3, 3, 3)),
+            " ".join(f"0.{n}" for n in number(*[draw.randint(2, 6)] * draw.randint(1, 6))), "-".join(number(3, 1, 5, 3, 1)),
+            f"{year}-{year + draw.randint(1, 9)}"]), ""
+    if form < 8:
+        name = draw.choice([word(), f"{word()}.{word()}", f"{word()}{draw.randrange(100)}"])
+        sign, dot = draw.choice([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), (" (at) ", " (dot) "), ("[at]", "[dot]"),
+                                 (" @ ", "."), (" [at] ", ".")])
+        ending = draw.choice(["com", "org", "net", "de", "fr", "es", "info", "co.uk".replace(".", dot)])
+        return draw.choice([word(), "mail", "contact", "email:"]), f"{name}{sign}{word()}{dot}{ending}", "email"
+    return word(), draw.choice([f"{word()} at {word()}.{draw.choice(['com', 'org', 'de'])}", f"{word()} at {word()}.{word()}",
+                                f"{word()} at {word()} dot {word()}ing", f"{word()} @ {word()}.{word()}ing"]), ""
+
+
+def _lessons(snippets: list[str], seed: int = 7, made_up: int = 4000) -> tuple[np.ndarray, np.ndarray]:
+    """Features and answers of proposals in known surroundings, side by side, and for made-up numbers and emails."""
     rows, answers = [], []
 
     def learn(text: str, truth: set[Span]) -> None:
-        for run in _RUN.finditer(text):
-            for p in set(_proposals(run[0], run.start())):
-                rows.append(_features(text, run.span(), p))
-                answers.append(p in truth)
+        for span, features in _proposals(text):
+            rows.append(features)
+            answers.append(span in truth)
 
     known = []
     for text in snippets:
@@ -180,22 +259,26 @@ def _lessons(snippets: list[str], seed: int = 7) -> tuple[np.ndarray, np.ndarray
             truth.add((kind, len(text), len(text) + len(number)))
             text += number + " "
         learn(text + "then", truth)
+    words = [w for text in snippets for w in _WORD.findall(text)] or ["so", "then", "river"]
+    for _ in range(made_up):
+        before, written, kind = _made_up(draw, words)
+        start = len(before) + 1
+        learn(f"{before} {written}{draw.choice(['.', ',', ' ', ''])} {draw.choice(words)}",
+              {(kind, start, start + len(written))} if kind else set())
     return np.array(rows, np.float64), np.array(answers, np.float64)
 
 
 def fit_pii_model(docs: DataFrame, text_col: str = "text", *, max_snippets: int = 4000,
-                  precision: float = 0.99) -> PiiModel | None:
+                  precision: float = 0.99) -> PiiModel:
     """Learn to tell numbers apart from the first ``max_snippets`` texts with a number run.
 
     The model learns from the surroundings of the first such run of a text, 160
-    characters in all. Returns None if they teach nothing.
+    characters in all; made-up examples teach it where there is none.
     """
     found = F.regexp_instr(text_col, F.lit(_RUN.pattern))
     snippet = F.substring(text_col, F.greatest(found - _BEFORE, F.lit(1)), F.lit(_SNIPPET))
     snippets = [r[0] for r in docs.filter(found > 0).select(snippet).head(max_snippets)]
     rows, answers = _lessons(snippets)
-    if len(rows) < 50 or not 0 < answers.mean() < 1:
-        return None
     held_back = np.arange(len(rows)) % 3 == 0
     trees = fit_boosted_trees(rows[~held_back], answers[~held_back])
     scores = trees.probability(rows[held_back])
