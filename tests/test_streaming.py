@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from weblytics.operators import item_cf
 from weblytics.operators import weblog as wl
+from weblytics.streaming import changelog
 from weblytics.streaming import reports as streams
 
 ONCE = {"availableNow": True}
@@ -84,6 +85,30 @@ def test_preference_upserts_keep_the_latest(spark):
     assert got == {10: (5.0, 5), 11: (4.0, 2)}
 
 
+def test_keyed_tables_are_folded_into_bases(spark, tmp_path):
+    """Sums and latest rows stay right when batches are folded, repeated, or a fold is cut short."""
+    cells, prefs = str(tmp_path / "cells"), str(tmp_path / "prefs")
+    total, latest = {}, {}
+    for batch in [0, 1, 2, 3, 3, 4]:  # batch 3 runs twice, as after a failure
+        rows = [(k, batch, 1 + batch) for k in range(batch % 3, 4)]
+        streams.COOCCURRENCE_CELLS.merge(spark.createDataFrame([(a, 0, n) for a, _, n in rows], "item_a long, item_b long, n long"),
+                                         cells, batch, fold_every=2)
+        day = (batch * 3) % 5  # not in order of arrival
+        events = spark.createDataFrame([(1, k, float(b), f"2026-03-0{day + 1} 10:00:00", b) for k, b, _ in rows],
+                                       "user_id long, movie_id long, pref double, t string, rating_id long")
+        streams.PREFERENCES.merge(events.withColumn("rated_at", F.to_timestamp_ntz("t")).drop("t"), prefs, batch, fold_every=2)
+        for k, b, n in rows:
+            total[k, b] = n
+            latest[k] = max(latest.get(k, (-1, -1)), (day, b))
+    (tmp_path / "cells" / "_bases" / "4-cut-short").mkdir()
+    expected = {k: sum(n for (key, _), n in total.items() if key == k) for k in range(4)}
+    assert {r.item_a: r.n for r in streams.COOCCURRENCE_CELLS.read(spark, cells).collect()} == expected
+    assert {r.movie_id: r.rating_id for r in streams.PREFERENCES.read(spark, prefs).collect()} == {
+        k: b for k, (_, b) in latest.items()}
+    log = changelog.read_log(spark, cells, streams.COOCCURRENCE_CELLS.schema)
+    assert {r.batch_id for r in log.select("batch_id").distinct().collect()} == {3, 4}
+
+
 def test_visits_join_when_late_lines_arrive(spark, tmp_path):
     line = '{} - - [08/Mar/2026:{} +0000] "GET {} HTTP/1.1" 200 5 "-" "Agent x"'  # made up
     arrivals = [[("1.1.1.1", "10:00:00", "/a"), ("1.1.1.1", "10:50:00", "/c"), ("2.2.2.2", "09:00:00", "/x")],

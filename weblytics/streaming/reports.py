@@ -26,10 +26,18 @@ from weblytics.sources.text_files import line_order_key
 from weblytics.streaming import changelog as cl
 
 USER_BUCKETS = 64
-PREFERENCE_SCHEMA = "user_id long, movie_id long, pref double, rated_at timestamp_ntz, rating_id long"
 _PLACE = "place struct<event_time: timestamp_ntz, line_order: struct<file: string, block: long, row: long>>"
-VISIT_SLOT_SCHEMA = (f"remote_addr string, slot long, n long, first struct<{_PLACE}, request: string, "
-                     f"referer_domain: string>, last struct<{_PLACE}, request: string>")
+PAGE_VIEWS = cl.KeyedTable("request string, pv long", lambda log: cl.latest_per_key(log, ["request"]))
+HOURLY_PAGE_VIEWS = cl.KeyedTable("hour_bucket string, request string, pv long",
+                                  lambda log: cl.latest_per_key(log, ["hour_bucket", "request"]))
+VISIT_SLOTS = cl.KeyedTable(f"remote_addr string, slot long, n long, first struct<{_PLACE}, request: string, "
+                            f"referer_domain: string>, last struct<{_PLACE}, request: string>", visits.merged_slots)
+WORD_COUNTS = cl.KeyedTable("word string, n long", lambda log: cl.latest_per_key(log, ["word"]))
+PREFERENCES = cl.KeyedTable(
+    "user_id long, movie_id long, pref double, rated_at timestamp_ntz, rating_id long",
+    lambda log: cl.latest_per_key(log, ["user_id", "movie_id"], order=[F.col("rated_at"), F.col("rating_id")]))
+COOCCURRENCE_CELLS = cl.KeyedTable("item_a long, item_b long, n long",
+                                   lambda log: cl.sum_per_key(log, ["item_a", "item_b"], "n"))
 EVENT_LOG_SCHEMA = "rating_id long, user_id long, item_id long, user_bucket long, batch_id long"
 
 
@@ -62,11 +70,11 @@ def start_page_views(spark: SparkSession, src: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running hits per tracked page over log files arriving in ``src``."""
     counts = wl.page_views(_tracked_hits(spark, src, pages, max_files_per_trigger))
-    return _start(counts, "update", cl.batch_writer(table), checkpoint, trigger, "page_views")
+    return _start(counts, "update", PAGE_VIEWS.sink(table), checkpoint, trigger, "page_views")
 
 
 def read_page_views(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table, "request string, pv long"), ["request"])
+    return PAGE_VIEWS.read(spark, table)
 
 
 def start_hourly_page_views(spark: SparkSession, src: str, table: str, checkpoint: str,
@@ -74,12 +82,11 @@ def start_hourly_page_views(spark: SparkSession, src: str, table: str, checkpoin
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running hits per (logged hour, tracked page); late lines update past hours."""
     counts = wl.hourly_page_views(_tracked_hits(spark, src, pages, max_files_per_trigger))
-    return _start(counts, "update", cl.batch_writer(table), checkpoint, trigger, "hourly_page_views")
+    return _start(counts, "update", HOURLY_PAGE_VIEWS.sink(table), checkpoint, trigger, "hourly_page_views")
 
 
 def read_hourly_page_views(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table, "hour_bucket string, request string, pv long"),
-                             ["hour_bucket", "request"])
+    return HOURLY_PAGE_VIEWS.read(spark, table)
 
 
 def start_visits(spark: SparkSession, src: str, table: str, checkpoint: str, trigger: dict | None = None,
@@ -96,17 +103,17 @@ def start_visits(spark: SparkSession, src: str, table: str, checkpoint: str, tri
     lines = reader.load(src).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"),
                                     F.col("_metadata.file_block_start").alias("block"))
 
-    def slots(batch: DataFrame, _: int) -> DataFrame:
+    def slots(batch: DataFrame) -> DataFrame:
         placed = batch.select("line", line_order_key("file_path", "block").alias("line_order"))
         log = wl.valid_requests(wl.access_log_table(placed))
         return visits.slot_summaries(wl.with_referer_domain(wl.with_event_time(log)), ["line_order"])
 
-    return _start(lines, "append", cl.batch_writer(table, slots), checkpoint, trigger, "visits")
+    return _start(lines, "append", VISIT_SLOTS.sink(table, slots), checkpoint, trigger, "visits")
 
 
 def read_visits(spark: SparkSession, table: str) -> DataFrame:
     """All visits so far (see ``visits.client_visits``)."""
-    return visits.visits_of_slots(visits.merged_slots(cl.read_log(spark, table, VISIT_SLOT_SCHEMA)))
+    return visits.visits_of_slots(VISIT_SLOTS.read(spark, table))
 
 
 # Words ---------------------------------------------------------------------------
@@ -116,12 +123,12 @@ def start_word_count(spark: SparkSession, src: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running white-space word counts over text files arriving in ``src``."""
     tokens = wd.whitespace_tokens(_text_stream(spark, src, max_files_per_trigger), keep=[])
-    return _start(wd.word_count(tokens), "update", cl.batch_writer(table), checkpoint, trigger,
+    return _start(wd.word_count(tokens), "update", WORD_COUNTS.sink(table), checkpoint, trigger,
                   "word_count")
 
 
 def read_word_count(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table, "word string, n long"), ["word"])
+    return WORD_COUNTS.read(spark, table)
 
 
 # Ratings -------------------------------------------------------------------------
@@ -131,26 +138,25 @@ def start_preference_upserts(spark: SparkSession, src: str, schema: str, table:
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge rating events into the latest preference per (user, movie).
 
-    Every batch stores its own winner per key; reading takes the winner over
-    all batches by (rated_at, rating_id), so late or repeated events never
-    replace newer ones and merging the same events again changes nothing.
+    A row is replaced only by one with a greater (rated_at, rating_id), so late
+    or repeated events never replace newer ones and merging the same events
+    again changes nothing.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     events = reader.parquet(src)
 
-    def winners(batch: DataFrame, _: int) -> DataFrame:
+    def winners(batch: DataFrame) -> DataFrame:
         return (rt.latest_preferences(batch)
                 .select("user_id", F.col("item_id").alias("movie_id"), "pref", "rated_at", "rating_id"))
 
-    return _start(events, "append", cl.batch_writer(table, winners), checkpoint, trigger,
+    return _start(events, "append", PREFERENCES.sink(table, winners), checkpoint, trigger,
                   "preference_upserts")
 
 
 def read_preferences(spark: SparkSession, table: str) -> DataFrame:
-    return cl.latest_per_key(cl.read_log(spark, table, PREFERENCE_SCHEMA), ["user_id", "movie_id"],
-                             order=[F.col("rated_at"), F.col("rating_id")])
+    return PREFERENCES.read(spark, table)
 
 
 def _user_bucket() -> Column:
@@ -219,7 +225,7 @@ def start_cooccurrence(spark: SparkSession, src: str, schema: str, table_root: s
             buckets = [r[0] for r in new.select("user_bucket").distinct().collect()]
             prior = (spark.read.schema(EVENT_LOG_SCHEMA).parquet(events_path)
                      .filter(F.col("user_bucket").isin(buckets) & (F.col(cl.BATCH) < batch_id)))
-        cl.write_batch(cooccurrence_delta(new, prior), cells_path, batch_id)
+        COOCCURRENCE_CELLS.merge(cooccurrence_delta(new, prior), cells_path, batch_id)
         # One writer per bucket, so a batch adds at most USER_BUCKETS files.
         (new.withColumn(cl.BATCH, F.lit(int(batch_id)).cast("long")).repartition("user_bucket")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -230,6 +236,4 @@ def start_cooccurrence(spark: SparkSession, src: str, schema: str, table_root: s
 
 
 def read_cooccurrence(spark: SparkSession, table_root: str) -> DataFrame:
-    cells = cl.sum_per_key(cl.read_log(spark, f"{table_root}/cells", "item_a long, item_b long, n long"),
-                           ["item_a", "item_b"], "n")
-    return cells.filter(F.col("n") > 0)
+    return COOCCURRENCE_CELLS.read(spark, f"{table_root}/cells").filter(F.col("n") > 0)
