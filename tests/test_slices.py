@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from weblytics.operators import item_cf
+from weblytics.operators import item_cf, user_cf
 from weblytics.operators.slices import meet_in_slices
 
 
@@ -47,3 +47,8 @@ def test_slices_equal_a_plain_loop(spark, best):
 
 def test_item_scores_shuffle_no_products(events):
     assert _exchanges_after_the_sums(item_cf.item_cf_scores(events, item_cf.item_cooccurrence(events))) == 0
+
+
+def test_user_similarities_shuffle_no_pairs(events):
+    prefs = events.groupBy("user_id", "item_id").agg({"pref": "max"}).withColumnRenamed("max(pref)", "pref")
+    assert _exchanges_after_the_sums(user_cf.user_similarity(prefs)) == 0
