@@ -52,3 +52,10 @@ def test_item_scores_shuffle_no_products(events):
 def test_user_similarities_shuffle_no_pairs(events):
     prefs = events.groupBy("user_id", "item_id").agg({"pref": "max"}).withColumnRenamed("max(pref)", "pref")
     assert _exchanges_after_the_sums(user_cf.user_similarity(prefs)) == 0
+
+
+def test_nearest_users_are_found_without_all_pairs(events):
+    prefs = events.groupBy("user_id", "item_id").agg({"pref": "max"}).withColumnRenamed("max(pref)", "pref")
+    every, few = user_cf.user_similarity(prefs), user_cf.user_similarity(prefs, nearest=2, partitions=3)
+    assert few.count() < every.count()
+    assert sorted(user_cf.user_neighbors(few).collect()) == sorted(user_cf.user_neighbors(every).collect())
