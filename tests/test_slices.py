@@ -1,10 +1,11 @@
 """Sums over common keys, made slice by slice, against plain loops."""
 
+import math
 import random
 
 import pytest
 
-from weblytics.operators import item_cf, user_cf
+from weblytics.operators import item_cf, slices, user_cf
 from weblytics.operators.slices import meet_in_slices
 
 
@@ -59,3 +60,28 @@ def test_nearest_users_are_found_without_all_pairs(events):
     every, few = user_cf.user_similarity(prefs), user_cf.user_similarity(prefs, nearest=2, partitions=3)
     assert few.count() < every.count()
     assert sorted(user_cf.user_neighbors(few).collect()) == sorted(user_cf.user_neighbors(every).collect())
+
+
+def test_more_shuffle_partitions_make_no_more_copies(spark, events, monkeypatch):
+    monkeypatch.setattr(slices, "ENTRIES_PER_TASK", 1)
+    cooc, before = item_cf.item_cooccurrence(events), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        scores = item_cf.item_cf_scores(events, cooc)
+        assert scores.rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_slices_and_parts_fit_in_memory_and_move_little():
+    assert slices._slices_and_parts(8_000_000, 430_000, 350_000, 16) == (16, 1)
+    assert slices._slices_and_parts(100, 100, 0, 16) == (4, 4)
+    many_slices, many_parts = slices._slices_and_parts(900_000_000, 30_000_000, 0, 24)
+    assert many_slices * slices.MOST_CELLS >= 900_000_000 and many_parts * slices.MOST_ENTRIES >= 30_000_000
+
+
+def test_an_infinite_value_stays_in_its_columns(spark):
+    vectors = spark.createDataFrame([(1, 1, math.inf), (1, 2, 2.0)], "id long, key long, x double")
+    cells = spark.createDataFrame([("", 1, 5, 1.0), ("", 1, 6, 1.0), ("", 2, 7, 3.0)], "run string, key long, other long, y double")
+    met = meet_in_slices(vectors, cells, lambda x, y: x * y, lambda n, total: total, partitions=1)
+    assert {r.other: r.score for r in met.collect()} == {5: math.inf, 6: math.inf, 7: 6.0}
