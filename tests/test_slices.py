@@ -85,3 +85,8 @@ def test_an_infinite_value_stays_in_its_columns(spark):
     cells = spark.createDataFrame([("", 1, 5, 1.0), ("", 1, 6, 1.0), ("", 2, 7, 3.0)], "run string, key long, other long, y double")
     met = meet_in_slices(vectors, cells, lambda x, y: x * y, lambda n, total: total, partitions=1)
     assert {r.other: r.score for r in met.collect()} == {5: math.inf, 6: math.inf, 7: 6.0}
+
+
+def test_saved_matrices_shuffle_no_products(spark, events):
+    matrix = item_cf.item_cooccurrence(events).selectExpr("'a' AS run", "*")
+    assert _exchanges_after_the_sums(item_cf.scores_with_saved_matrices(events, matrix)) == 0
