@@ -90,3 +90,13 @@ def test_an_infinite_value_stays_in_its_columns(spark):
 def test_saved_matrices_shuffle_no_products(spark, events):
     matrix = item_cf.item_cooccurrence(events).selectExpr("'a' AS run", "*")
     assert _exchanges_after_the_sums(item_cf.scores_with_saved_matrices(events, matrix)) == 0
+
+
+def test_estimates_shuffle_no_ratings_of_neighbours(spark):
+    prefs = spark.createDataFrame([(1, 10, 3.0), (2, 10, 3.0), (2, 11, 4.0), (3, 10, 2.0), (3, 11, 1.0), (3, 12, 5.0)],
+                                  "user_id long, item_id long, pref double")
+    neighbours = spark.createDataFrame([(1, 1, 2, 1.0), (1, 2, 3, 0.5)], "user_id long, rank long, other_id long, similarity double")
+    estimates, unseen = user_cf.user_cf_estimates(prefs, neighbours), user_cf.unseen_candidates(prefs, neighbours)
+    assert _exchanges_after_the_sums(estimates) == _exchanges_after_the_sums(unseen) == 0
+    assert [tuple(r) for r in estimates.collect()] == [(1, 11, (4.0 + 0.5) / 1.5)]
+    assert sorted(tuple(r) for r in unseen.collect()) == [(1, 11), (1, 12)]
