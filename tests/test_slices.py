@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -50,6 +51,14 @@ def test_item_scores_shuffle_no_products(events):
     assert _exchanges_after_the_sums(item_cf.item_cf_scores(events, item_cf.item_cooccurrence(events))) == 0
 
 
+def test_cooccurrence_shuffles_no_pairs(events):
+    cooc = item_cf.item_cooccurrence(events, partitions=3)
+    assert _exchanges_after_the_sums(cooc) == 0
+    rows = events.collect()
+    want = Counter((a.item_id, b.item_id) for a in rows for b in rows if a.user_id == b.user_id)
+    assert {(r.item_a, r.item_b): r.n for r in cooc.collect()} == want
+
+
 def test_user_similarities_shuffle_no_pairs(events):
     prefs = events.groupBy("user_id", "item_id").agg({"pref": "max"}).withColumnRenamed("max(pref)", "pref")
     assert _exchanges_after_the_sums(user_cf.user_similarity(prefs)) == 0
