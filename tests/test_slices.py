@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from weblytics.operators import item_cf, slices, user_cf
 from weblytics.operators.slices import meet_in_slices
+from weblytics.session import checkpoint_root
 
 
 def _exchanges_after_the_sums(df) -> int:
@@ -64,6 +66,14 @@ def test_user_similarities_shuffle_no_pairs(events):
     assert _exchanges_after_the_sums(user_cf.user_similarity(prefs)) == 0
 
 
+def test_preferences_are_worked_out_once(spark, events):
+    tables = lambda: len(list(Path(checkpoint_root(spark).removeprefix("file:")).glob("weblytics/preferences-*")))
+    before = tables()
+    prefs = events.groupBy("user_id", "item_id").agg({"pref": "max"}).withColumnRenamed("max(pref)", "pref")
+    assert user_cf.recommend(prefs).count() == len({r.user_id for r in events.collect()})
+    assert tables() == before + 1
+
+
 def test_nearest_users_are_found_without_all_pairs(events):
     prefs = events.groupBy("user_id", "item_id").agg({"pref": "max"}).withColumnRenamed("max(pref)", "pref")
     every, few = user_cf.user_similarity(prefs), user_cf.user_similarity(prefs, nearest=2, partitions=3)
