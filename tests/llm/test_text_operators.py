@@ -274,6 +274,21 @@ def test_sequences_follow_the_stored_training_order(spark):
     assert len(rows) == 5000 and stretches == sorted(stretches) and all(len(s) == 1 for s in stretches)
 
 
+def test_packing_holds_few_ids_at_a_time(monkeypatch):
+    import pyarrow as pa
+    from weblytics.llm.reports import word_bpe_tokenizer
+    monkeypatch.setattr(packing, "TOKENS_PER_BATCH", 500)
+    texts = ["word " * (k % 90) for k in range(300)] + [None, "word " * 3000]
+    batches = list(packing._cut(pa.array(texts), packing.WordTokenizer(word_bpe_tokenizer()), 1, 1000, True))
+    assert [(r, n) for pieces, _ in batches for r, n, *_ in pieces] == [*((k, 0) for k in range(302)), (301, 1), (301, 2), (301, 3)]
+    assert all([len(i) for i in ids] == [p[3] for p in pieces] for pieces, ids in batches)
+    assert max(sum(map(len, ids[:-1])) for _, ids in batches[:-1]) < 500
+    sizes = [0, 3, 7, 1, 20, 0, 4]
+    rows = iter(range(sum(sizes)))
+    parts = [pa.record_batch({"n": pa.array([next(rows) for _ in range(size)], pa.int64())}) for size in sizes]
+    assert [t["n"].to_pylist() for t in packing._tables(iter(parts), 5)] == [list(range(k, min(k + 5, 35))) for k in range(0, 35, 5)]
+
+
 def test_pieces_hold_the_tokenizers_own_ids(spark):
     from tokenizers import Tokenizer
     from weblytics.llm.reports import word_bpe_tokenizer

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from weblytics.llm.scratch import stored
 
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 500_000  # about 80 MB
 STRETCH = 2000
+TOKENS_PER_BATCH = 1_000_000  # 4 MB of ids
 
 
 class WordTokenizer(dict):
@@ -84,31 +85,45 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     is one piece of one token. Repeated rows are separate documents.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file of a few MB
-    placed = place is not None
+    own = ["id"] if place is None else ["id", "place"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         for batch in batches:
-            rows, pieces = [], []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = np.append(tokenizer.ids(text), np.array(end_id, "<u4"))
-                for piece, start in enumerate(range(0, len(ids), max_tokens)):
-                    part = ids[start:start + max_tokens]
-                    row = (doc, piece, start, len(part), zlib.crc32(part.tobytes()))
-                    rows.append((*row, part.astype(np.int32)) if keep_ids else row)
-                pieces.append(-(-len(ids) // max_tokens))
-            table = pd.DataFrame(rows, columns=names)
-            if placed:
-                table["place"] = np.repeat(batch["place"].to_numpy(), pieces)
-            del rows
-            yield from (table.iloc[k:k + STRETCH] for k in range(0, len(table), STRETCH))
-
-    names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+            for pieces, ids in _cut(batch["text"], tokenizer, end_id, max_tokens, keep_ids):
+                row, *numbers = zip(*pieces)
+                doc, *places = (batch[c].take(pa.array(row)) for c in own)
+                columns = [doc, pa.array(numbers[0], pa.int32()), *(pa.array(n, pa.int64()) for n in numbers[1:])]
+                if keep_ids:
+                    ends = np.cumsum([0, *numbers[2]], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([*columns, *places], names)
+
+    names = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, *own[1:]]
     id_type = docs.schema[id_col].dataType.simpleString()
-    places = [place.cast("string").alias("place")] if placed else []
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *places).mapInPandas(
+    places = [] if place is None else [place.cast("string").alias("place")]
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *places).mapInArrow(
         run, f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long"
-        + ", ids array<int>" * keep_ids + ", place string" * placed)
+        + ", ids array<int>" * keep_ids + ", place string" * len(places))
+
+
+def _cut(texts: pa.Array, tokenizer: WordTokenizer, end_id: int, max_tokens: int,
+         keep_ids: bool) -> Iterator[tuple[list[tuple[int, ...]], list[np.ndarray]]]:
+    """Pieces (row, piece, start, length, crc32) and, if kept, their ids, so many at a time that both stay small."""
+    pieces, kept, tokens = [], [], 0
+    for row, text in enumerate(texts):
+        ids = np.append(tokenizer.ids(text.as_py()), np.array(end_id, "<u4"))
+        for piece, start in enumerate(range(0, len(ids), max_tokens)):
+            part = ids[start:start + max_tokens]
+            pieces.append((row, piece, start, len(part), zlib.crc32(part)))
+            if keep_ids:
+                kept.append(part)
+        tokens += len(ids)
+        if tokens >= TOKENS_PER_BATCH:
+            yield pieces, kept
+            pieces, kept, tokens = [], [], 0
+    if pieces:
+        yield pieces, kept
 
 
 class _Pool:
@@ -187,19 +202,19 @@ def pack_in_order(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(sequences), np.concatenate(offsets)
 
 
-def _tables(batches: Iterator[pd.DataFrame], rows: int | None) -> Iterator[pd.DataFrame]:
+def _tables(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.Table]:
     """The rows of all batches in tables of ``rows`` rows, the last one shorter; in one table if None."""
-    waiting: list[pd.DataFrame] = []
+    waiting, size = [], 0
     for batch in batches:
-        waiting.append(batch)
-        if rows and sum(map(len, waiting)) >= rows:
-            table = pd.concat(waiting, ignore_index=True)
-            whole = len(table) // rows * rows
-            yield from (table.iloc[k:k + rows] for k in range(0, whole, rows))
-            waiting = [table.iloc[whole:]]
-    table = pd.concat(waiting, ignore_index=True) if waiting else ()
-    if len(table):
-        yield table
+        while rows and size + len(batch) >= rows:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, rows - size)])
+            batch = batch.slice(rows - size)
+            waiting, size = [], 0
+        if len(batch):
+            waiting.append(batch)
+            size += len(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50_000) -> DataFrame:
@@ -214,18 +229,19 @@ def pack(pieces: DataFrame, *, max_tokens: int = 4096, pieces_per_task: int = 50
     ordered = "place" in pieces.columns
     fit = pack_in_order if ordered else best_two_fit
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for table in _tables(batches, STRETCH if ordered else None):
             sequence, offset = fit(table["length"].to_numpy(), max_tokens)
-            yield table.drop(columns=["place"] * ordered).assign(sequence_id=sequence + first, offset=offset)
+            packed = table.drop_columns(["place"] * ordered).append_column("sequence_id", pa.array(sequence + first))
+            yield from packed.append_column("offset", pa.array(offset)).to_batches()
             first += int(sequence.max()) + 1
 
     schema = StructType([*(f for f in pieces.schema if f.name != "place"), StructField("sequence_id", LongType()), StructField("offset", LongType())])
     if ordered:
-        return pieces.repartitionByRange(tasks, "place", "piece").sortWithinPartitions("place", "piece").mapInPandas(run, schema)
+        return pieces.repartitionByRange(tasks, "place", "piece").sortWithinPartitions("place", "piece").mapInArrow(run, schema)
     row = F.xxhash64(*pieces.columns)  # the same order in every run
-    return pieces.repartition(tasks, row).sortWithinPartitions(row).mapInPandas(run, schema)
+    return pieces.repartition(tasks, row).sortWithinPartitions(row).mapInArrow(run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, *, max_tokens: int = 4096, **options) -> DataFrame:
