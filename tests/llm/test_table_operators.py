@@ -102,6 +102,17 @@ def test_mix_reaches_targets_and_caps(spark):
     assert order == sorted(order)
 
 
+def test_copies_are_numbered_in_training_order(spark):
+    rows = [(k // 2, "ab"[k % 3 > 1], k % 5) for k in range(400)] + [(7, None, 3), (None, "a", 0), (None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long").repartition(5)
+    runs = [mixing.with_places(mixing.mix_sources(docs, F.col("n"), [1.0, 3.0])).collect() for _ in range(2)]
+    assert sorted(map(str, runs[0])) == sorted(map(str, runs[1])) and len(runs[0]) == len(rows)
+    assert all(len(r.mix_places) == len(r.mix_positions) for r in runs[0])
+    copies = sorted(c for r in runs[0] for c in zip(r.mix_places, r.mix_positions))
+    assert [place for place, _ in copies] == list(range(len(copies)))
+    assert [due for _, due in copies] == sorted(due for _, due in copies)
+
+
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     urls = {1: "https://A.example.net/en/1?q#f", 2: "http://example.net/de/", 3: "http://myexample.com/de/2",
             4: "http://www.site.com/Page/?utm_source=x#top", 5: "https://site.com/page", 6: None, 7: "no scheme", 8: ""}

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weblytics.llm.scratch import stored
+from weblytics.llm.row_keys import free_name
+from weblytics.llm.scratch import stored, stored_place
 
 WORD = r"[^\x20\x09-\x0D]+"
 _BUCKET_BITS = 12
@@ -120,7 +121,28 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float] | None = Non
     return placed.withColumn("mix_positions", F.transform(places, due)).select("row", *MIX_COLUMNS).select("row.*", *MIX_COLUMNS)
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """One row per copy that the mix takes, range-sorted by its time in training."""
+def in_training_order(mixed: DataFrame, ties: list[str] | None = None) -> DataFrame:
+    """One row per copy that the mix takes, range-sorted by its time in training; equal times by the columns ``ties``."""
     columns = [F.col(f"`{c}`") for c in mixed.columns if c not in MIX_COLUMNS]
-    return mixed.select(*columns, F.explode("mix_positions").alias("mix_position")).orderBy("mix_position")
+    return mixed.select(*columns, F.explode("mix_positions").alias("mix_position")).orderBy("mix_position", *(ties or []))
+
+
+def with_places(mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``mix_sources`` with ``mix_places``: where their copies stand in the training order, from 0.
+
+    Copies due at the same time follow ``id_col``. The sorted copies are stored
+    and numbered by their place in the files, so no task sees all of them.
+    """
+    row = free_name(mixed.columns, "_row")
+    named = stored(mixed, "mixed").withColumn(row, stored_place())
+    copies = named.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.col("mix_size").alias("size"), "mix_positions")
+    order = stored(in_training_order(copies, ties=["id", "size"]).select("row"), "training-order")
+    placed = order.select("row", F.split(stored_place(), " ").alias("at")).select(
+        "row", F.col("at")[0].alias("file"), F.col("at")[1].cast("long").alias("line"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = placed.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    places = (placed.join(F.broadcast(starts), "file").groupBy(F.col("row").alias(row))
+              .agg(F.sort_array(F.collect_list(F.col("start") + F.col("line"))).alias("mix_places")))
+    return (named.drop("mix_places").join(places, row, "left").drop(row)
+            .withColumn("mix_places", F.coalesce("mix_places", F.array().cast("array<bigint>"))))

@@ -17,7 +17,7 @@ from weblytics.llm import pii, quality_rules, simhash
 from weblytics.llm.embedding_dedup import embedding_groups
 from weblytics.llm.lattice_lm import lattice_scores
 from weblytics.llm.main_text import extract_main_text, fit_page_model
-from weblytics.llm.mixing import mix_sources, word_count
+from weblytics.llm.mixing import mix_sources, with_places, word_count
 from weblytics.llm.nearest import nearest_vectors
 from weblytics.llm.packing import pack_documents
 from weblytics.llm.scratch import stored
@@ -59,10 +59,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents by source weights 1, 2 and 3: doc_id, size, source_size, target, taken."""
     docs = stored(read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count().alias("size")),
                   "document-sizes")
-    mixed = mix_sources(docs, F.col("size"), [1.0, 2.0, 3.0])
+    mixed = with_places(mix_sources(docs, F.col("size"), [1.0, 2.0, 3.0]))
     return mixed.select("doc_id", "size", F.col("mix_source_size").alias("source_size"),
                         F.col("mix_target").alias("target"),
-                        (F.col("size") * F.size("mix_positions")).alias("taken"), "mix_positions")
+                        (F.col("size") * F.size("mix_places")).alias("taken"), "mix_positions", "mix_places")
 
 
 def word_bpe_tokenizer(tokenizer_dir: str | None = None) -> str:
